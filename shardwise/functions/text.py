@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardwise.functions.parse import PY_SPACE
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fold(name: str | None) -> str | None:
     if name is None:

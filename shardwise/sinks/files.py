@@ -17,7 +17,9 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "lineSep": "\n",
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "mode": "FAILFAST", "multiLine": "false"}
+# The writer quotes an empty string ("") and leaves a null unquoted and empty;
+# a null marker that never occurs in text keeps the two apart on reading.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "mode": "FAILFAST", "multiLine": "false", "nullValue": "\u0000"}
 
 
 class RunFolderExistsError(RuntimeError):
