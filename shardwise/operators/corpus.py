@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shardwise.functions.lines import split_lines
 from shardwise.functions.names import package_prefixes, statement_name
-from shardwise.operators.relational import top_k
+from shardwise.operators.relational import keep_rows, top_k
 from shardwise.sources.text import file_lines
 
 IMPORT_KEYWORD = "import"
@@ -38,7 +38,7 @@ def import_names(lines: DataFrame, keyword: str = IMPORT_KEYWORD) -> DataFrame:
     named = lines_starting_with(lines, keyword).select(
         "file_id", "line_no", statement_name(F.col("line"), keyword).alias("name")
     )
-    return named.where(F.col("name").isNotNull())
+    return keep_rows(named, F.col("name").isNotNull())
 
 
 def expand_hierarchy(rows: DataFrame, name_col: str = "name", out_col: str = "package") -> DataFrame:
@@ -81,15 +81,12 @@ def marker_lines_per_file(
     """
     lines = split_lines(F.col("content"))
     package_line = F.try_element_at(F.filter(lines, lambda l: l.startswith(keyword)), F.lit(-1))
-    return (
-        files.where(F.col("content").isNotNull())
-        .select(
-            "file_id",
-            statement_name(package_line, keyword).alias("package"),
-            F.size(F.filter(lines, lambda l: _contains_any(l, markers))).cast("bigint").alias("markers"),
-        )
-        .where(F.col("package").isNotNull())
+    per_file = files.where(F.col("content").isNotNull()).select(
+        "file_id",
+        statement_name(package_line, keyword).alias("package"),
+        F.size(F.filter(lines, lambda l: _contains_any(l, markers))).cast("bigint").alias("markers"),
     )
+    return keep_rows(per_file, F.col("package").isNotNull())
 
 
 def help_per_package(marker_rows: DataFrame) -> DataFrame:

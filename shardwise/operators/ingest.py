@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shardwise.functions.csv import csv_fields, field
 from shardwise.functions.parse import parse_datetime_ntz, parse_int, parse_number
+from shardwise.operators.relational import keep_rows
 
 WINE_COLUMNS = ("id", "winery", "variety", "province", "country", "points", "price")
 SALES_COLUMNS = ("time_stamp", "product_name", "units_sold", "retail_price")
@@ -105,15 +106,15 @@ def tag_sales_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_wines(tagged: DataFrame) -> DataFrame:
-    return tagged.where("valid").select("file_name", "line_no", *WINE_COLUMNS)
+    return keep_rows(tagged, F.col("valid"), ["file_name", "line_no", *WINE_COLUMNS])
 
 
 def valid_sales(tagged: DataFrame) -> DataFrame:
-    return tagged.where("valid").select("file_name", "line_no", *SALES_COLUMNS)
+    return keep_rows(tagged, F.col("valid"), ["file_name", "line_no", *SALES_COLUMNS])
 
 
 def rejected_lines(tagged: DataFrame) -> DataFrame:
-    return tagged.where(~F.col("valid")).select("file_name", "line_no", "line", "reason")
+    return keep_rows(tagged, ~F.col("valid"), ["file_name", "line_no", "line", "reason"])
 
 
 def quarantine(tagged: DataFrame) -> DataFrame:
@@ -138,12 +139,7 @@ def wine_price_defaults(lines: DataFrame) -> DataFrame:
     """For every line with at least seven CSV fields: the raw price, its value and whether the default applied."""
     f = F.col("_fields")
     return (
-        _with_fields(lines)
-        .where(F.size(f) >= 7)
-        .select(
-            "file_name", "line_no",
-            field(f, 7).alias("price_text"),
-        )
+        keep_rows(_with_fields(lines), F.size(f) >= 7, ["file_name", "line_no", field(f, 7).alias("price_text")])
         .select(
             "file_name", "line_no", "price_text",
             wine_price(F.col("price_text")).alias("price"),

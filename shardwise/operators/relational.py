@@ -28,6 +28,21 @@ def top_k(
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def keep_rows(df: DataFrame, condition: Column | str, columns: Sequence[str | Column] | None = None) -> DataFrame:
+    """The rows of ``df`` meeting ``condition``, with ``columns`` (default: all).
+
+    Equivalent to ``df.where(condition).select(*columns)``, but the filter runs
+    inside a generator over the already-computed columns. A plain filter on
+    columns derived by an expensive projection (CSV splitting, regular
+    expressions) is pushed below that projection with the derivations inlined
+    into the predicate, so every line would be parsed twice or more.
+    """
+    cond = F.expr(condition) if isinstance(condition, str) else condition
+    cols = list(columns) if columns is not None else df.columns
+    row = F.struct(*cols)
+    return df.select(F.inline(F.filter(F.array(row), lambda _: cond)))
+
+
 def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str, alias: str) -> DataFrame:
     """``key, alias``: the sum of ``value`` per key, combined map-side before the shuffle."""
     return df.groupBy(key).agg(F.sum(value).alias(alias))

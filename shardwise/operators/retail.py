@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardwise.functions.lines import first_field, split_fields
 from shardwise.functions.text import ascii_fold, name_value_line
-from shardwise.operators.relational import top_k
+from shardwise.operators.relational import keep_rows, top_k
 from shardwise.sources.sharded import counted_sales
 
 TOP_THRESHOLD = 90
@@ -33,8 +33,10 @@ def revenue_lines(lines: DataFrame, exact_fields: bool = True) -> DataFrame:
         F.when(enough, parse_number(F.get(fields, 2))).alias("units"),
         F.when(enough, parse_number(F.get(fields, 3))).alias("price"),
     )
-    return parsed.where(F.col("units").isNotNull() & F.col("price").isNotNull()).select(
-        "file_name", "line_no", "product_name", (F.col("units") * F.col("price")).alias("revenue")
+    return keep_rows(
+        parsed,
+        F.col("units").isNotNull() & F.col("price").isNotNull(),
+        ["file_name", "line_no", "product_name", (F.col("units") * F.col("price")).alias("revenue")],
     )
 
 

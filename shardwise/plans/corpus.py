@@ -9,7 +9,7 @@ from shardwise.operators import corpus
 from shardwise.operators.sketches import heavy_hitters
 from shardwise.session import fresh_path
 from shardwise.sinks import files
-from shardwise.sources.tables import read_table
+from shardwise.sources.tables import read_table, spread
 from shardwise.sources.warehouse import CORPUS_QUERY, scan_table_query
 
 HEAVY_HITTER_EPSILON = 0.001
@@ -17,7 +17,7 @@ HEAVY_HITTER_SUPPORT = 0.01
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "java_files")
+    return spread(read_table(spark, tables_dir, "java_files"))
 
 
 def scan_text(spark: SparkSession, tables_dir: str) -> DataFrame:

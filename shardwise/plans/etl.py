@@ -18,7 +18,7 @@ from shardwise.operators.relational import top_k
 from shardwise.session import JDBC_URL_CONF, fresh_path
 from shardwise.sinks import files, tables
 from shardwise.sources.sharded import data_lines
-from shardwise.sources.tables import read_table
+from shardwise.sources.tables import read_table, spread
 
 WINE_SCHEMA = "id bigint, winery string, variety string, province string, country string, points bigint, price double"
 SALES_SCHEMA = "time_stamp timestamp_ntz, product_name string, units_sold bigint, retail_price double"
@@ -55,11 +55,24 @@ class EtlResult:
 
 
 def tagged_wine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.tag_wine_lines(data_lines(read_table(spark, tables_dir, "wine_csv")))
+    return ingest.tag_wine_lines(spread(data_lines(read_table(spark, tables_dir, "wine_csv"))))
 
 
 def tagged_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.tag_sales_lines(data_lines(read_table(spark, tables_dir, "sales_csv")))
+    return ingest.tag_sales_lines(spread(data_lines(read_table(spark, tables_dir, "sales_csv"))))
+
+
+def stage_verdicts(tagged: DataFrame, name: str) -> DataFrame:
+    """Validate once: write the tagged lines as Parquet on shared storage and read them back.
+
+    The clean file, the rejects and the table load all read this copy, with
+    the ``valid`` filter pushed into its scan, instead of parsing every line
+    again per output; a lost executor re-reads the copy, not the raw input.
+    """
+    spark = tagged.sparkSession
+    path = fresh_path(spark, f"{name}-verdicts")
+    tagged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _write_outputs(tagged: DataFrame, folder: str, clean_name: str, error_name: str, columns) -> tuple[int, int]:
@@ -81,8 +94,8 @@ def run_wine_etl(
 ) -> EtlResult:
     """Validate wine lines, write ``raw_winery`` and ``error_winery`` under ``output_root/stamp``,
     and replace the keyed catalogue table (when ``jdbc_url`` is given)."""
-    tagged = tagged_wine_lines(spark, tables_dir)
     folder = files.claim_run_folder(spark, output_root, stamp)
+    tagged = stage_verdicts(tagged_wine_lines(spark, tables_dir), "wine")
     n_valid, n_rejected = _write_outputs(tagged, folder, "raw_winery", "error_winery", ingest.WINE_COLUMNS)
     if jdbc_url:
         conformed = ingest.conform_wines(ingest.valid_wines(tagged))
@@ -95,8 +108,8 @@ def run_sales_etl(
 ) -> EtlResult:
     """Validate sales lines, write ``raw_sales`` and ``error_sales`` under ``output_root/stamp``,
     and replace the sales table (date, text, integer and decimal columns, no key)."""
-    tagged = tagged_sales_lines(spark, tables_dir)
     folder = files.claim_run_folder(spark, output_root, stamp)
+    tagged = stage_verdicts(tagged_sales_lines(spark, tables_dir), "sales")
     n_valid, n_rejected = _write_outputs(tagged, folder, "raw_sales", "error_sales", ingest.SALES_COLUMNS)
     if jdbc_url:
         tables.replace_table(ingest.conform_sales(ingest.valid_sales(tagged)), jdbc_url, ingest.SALES_TABLE)
@@ -166,6 +179,22 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected data lines per data set, input file and first failing reason."""
+
+    def per_reason(tagged: DataFrame, dataset: str) -> DataFrame:
+        return (
+            tagged.where(~F.col("valid"))
+            .groupBy("file_name", "reason")
+            .agg(F.count(F.lit(1)).alias("rejected_lines"))
+            .select(F.lit(dataset).alias("dataset"), "file_name", "reason", "rejected_lines")
+        )
+
+    return per_reason(tagged_wine_lines(spark, tables_dir), "wine").unionByName(
+        per_reason(tagged_sales_lines(spark, tables_dir), "sales")
+    )
+
+
 class _Stop(RuntimeError):
     pass
 
@@ -192,7 +221,7 @@ def scan_sharded_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.typed_sales_fields(data_lines(read_table(spark, tables_dir, "sales_csv")))
+    return ingest.typed_sales_fields(spread(data_lines(read_table(spark, tables_dir, "sales_csv"))))
 
 
 def quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +230,7 @@ def quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.wine_price_defaults(data_lines(read_table(spark, tables_dir, "wine_csv")))
+    return ingest.wine_price_defaults(spread(data_lines(read_table(spark, tables_dir, "wine_csv"))))
 
 
 def conform_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,3 +82,11 @@ FILE_COUNTS_SQL = (
     f"{_file_counts('wine_csv', tagged_wine(), 'wine')} UNION ALL "
     f"{_file_counts('sales_csv', tagged_sales(), 'sales')}"
 )
+
+
+REJECT_REASONS_SQL = f"""
+SELECT 'wine' AS dataset, file_name, reason, count(*) AS rejected_lines FROM ({tagged_wine()})
+WHERE reason IS NOT NULL GROUP BY file_name, reason
+UNION ALL
+SELECT 'sales' AS dataset, file_name, reason, count(*) AS rejected_lines FROM ({tagged_sales()})
+WHERE reason IS NOT NULL GROUP BY file_name, reason"""

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.functions.events import embedded_event_time, ntz_as_utc
+from shardwise.operators.relational import keep_rows
 from shardwise.operators.windows import window_aggregate, window_counts, window_label_lines
 from shardwise.session import fresh_path
 from shardwise.sinks import files
-from shardwise.sources.tables import read_table
+from shardwise.sources.tables import read_table, spread
 from shardwise.streaming.messages import accepted_records, parse_messages
 
 DISTINCT_RELATIVE_ERROR = 0.01
@@ -40,7 +41,7 @@ def timed_lines(lines: DataFrame, fallback: datetime | None = None) -> DataFrame
 
 
 def assign_event_time(spark: SparkSession, tables_dir: str, fallback: datetime | None = None) -> DataFrame:
-    return timed_lines(read_table(spark, tables_dir, "sales_tsv"), fallback).select(
+    return timed_lines(spread(read_table(spark, tables_dir, "sales_tsv")), fallback).select(
         "file_name", "line_no", "event_time", "fallback"
     )
 
@@ -49,16 +50,17 @@ def hourly_sales(
     spark: SparkSession, tables_dir: str, fallback: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Till lines per sliding hour (every line, blank and broken ones included); one text line per window."""
-    counts = window_counts(timed_lines(read_table(spark, tables_dir, "sales_tsv"), fallback), "event_time", "sales")
+    counts = window_counts(timed_lines(spread(read_table(spark, tables_dir, "sales_tsv")), fallback), "event_time", "sales")
     files.write_text(window_label_lines(counts, "sales"), output or fresh_path(spark, "hourly-sales"))
     return counts
 
 
 def _timed_till_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "sales_tsv")
-    return lines.select(
+    lines = spread(read_table(spark, tables_dir, "sales_tsv"))
+    timed = lines.select(
         F.substring_index("line", "\t", 1).alias("product_id"), embedded_event_time(F.col("line")).alias("event_time")
-    ).where(F.col("event_time").isNotNull())
+    )
+    return keep_rows(timed, F.col("event_time").isNotNull())
 
 
 def hourly_sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def sliding_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_message_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and records per sliding hour over accepted message records, each message once."""
-    messages = read_table(spark, tables_dir, "sale_messages").dropDuplicates(["message_id"])
+    messages = spread(read_table(spark, tables_dir, "sale_messages")).dropDuplicates(["message_id"])
     records = accepted_records(parse_messages(messages))
     return window_aggregate(
         records, "publish_time", [F.sum("units_sold").alias("units"), F.count(F.lit(1)).alias("records")]

@@ -14,7 +14,7 @@ from shardwise.plans.etl import valid_sales_rows
 from shardwise.session import fresh_path, unique_name
 from shardwise.sinks import files, tables
 from shardwise.sources.sharded import delimited_fields
-from shardwise.sources.tables import read_table
+from shardwise.sources.tables import read_table, spread
 
 PUBLISHED_REVENUE_SCHEMA = T.StructType(
     [T.StructField("product_name", T.StringType()), T.StructField("product_revenue", T.DoubleType())]
@@ -22,11 +22,11 @@ PUBLISHED_REVENUE_SCHEMA = T.StructType(
 
 
 def _sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sales_csv")
+    return spread(read_table(spark, tables_dir, "sales_csv"))
 
 
 def _till(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retail.till_sales(read_table(spark, tables_dir, "sales_tsv"))
+    return retail.till_sales(spread(read_table(spark, tables_dir, "sales_tsv")))
 
 
 def line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,8 +170,7 @@ def parsed_messages() -> str:
     )
     return f"""
     SELECT message_id, publish_time, payload, records,
-           COALESCE(records IS NOT NULL AND list_bool_and(list_transform(records, lambda r: {record_ok})), false)
-             OR (records IS NOT NULL AND len(records) = 0) AS accepted
+           COALESCE(len(records) > 0 AND list_bool_and(list_transform(records, lambda r: {record_ok})), false) AS accepted
     FROM (
       SELECT message_id, publish_time, payload,
              CASE WHEN NOT json_valid(payload) THEN NULL

@@ -40,4 +40,6 @@ def delimited_fields(lines: DataFrame, sep: str = "\t") -> DataFrame:
 
 def counted_sales(lines: DataFrame, sep: str = "\t") -> DataFrame:
     """Till lines with at least three fields and an integer quantity; the rest are rejects."""
-    return delimited_fields(lines, sep).where((F.col("n_fields") >= 3) & F.col("quantity").isNotNull())
+    from shardwise.operators.relational import keep_rows
+
+    return keep_rows(delimited_fields(lines, sep), (F.col("n_fields") >= 3) & F.col("quantity").isNotNull())

@@ -1,7 +1,7 @@
 """JSON sales messages: parsing, the exactly-once ingest stream and its derived streams.
 
-A payload is accepted when it is a JSON object, or an array of objects, and
-every record has ``product_name`` as a JSON string and ``units_sold`` as a
+A payload is accepted when it is a JSON object, or a non-empty array of
+objects, and every record has ``product_name`` as a JSON string and ``units_sold`` as a
 JSON integer within 64 bits; other fields are ignored. Parsing goes through
 Spark's VARIANT type, which keeps each value's JSON type, so ``"3"``, ``3.0``,
 ``null`` and out-of-range integers are told apart from valid values.
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.functions.events import ntz_as_utc
+from shardwise.operators.relational import keep_rows
 from shardwise.operators.windows import sliding_window
 from shardwise.streaming.runner import (
     batch_folder_writer,
@@ -55,15 +56,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "message_id", publish_time.alias("publish_time"), "payload", records.alias("records")
     )
-    accepted = F.col("records").isNotNull() & F.coalesce(F.forall("records", _valid_record), F.lit(False))
+    # An empty array carries no record; it is rejected so that every accepted
+    # message has at least one row in the records table.
+    accepted = (F.size("records") > 0) & F.coalesce(F.forall("records", _valid_record), F.lit(False))
     return parsed.withColumn("accepted", accepted)
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """One row per record of an accepted message: ``message_id, item, publish_time, product_name, units_sold``."""
-    exploded = parsed.where("accepted").select(
-        "message_id", "publish_time", F.posexplode("records").alias("item", "record")
-    )
+    kept = keep_rows(parsed, F.col("accepted"), ["message_id", "publish_time", "records"])
+    exploded = kept.select("message_id", "publish_time", F.posexplode("records").alias("item", "record"))
     return exploded.select(
         "message_id",
         F.col("item").cast("int").alias("item"),
@@ -75,7 +77,7 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:
     """Messages that could not be accepted, with their raw payload."""
-    return parsed.where(~F.col("accepted")).select("message_id", "publish_time", "payload")
+    return keep_rows(parsed, ~F.col("accepted"), ["message_id", "publish_time", "payload"])
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def units_per_product(records: DataFrame) -> DataFrame:
 
 def units_per_product_stream(parsed: DataFrame) -> DataFrame:
     """Streaming form of :func:`units_per_product`: one stateful aggregation."""
-    accepted = parsed.where("accepted").select("message_id", "records")
+    accepted = keep_rows(parsed, F.col("accepted"), ["message_id", "records"])
     names = F.array_distinct(F.transform("records", lambda r: F.variant_get(r, "$.product_name", "string")))
     per_name = accepted.select("message_id", "records", F.explode(names).alias("product_name"))
     units = F.aggregate(

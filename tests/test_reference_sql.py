@@ -34,6 +34,7 @@ CASES = [
     (etl.combined_etl, etl_sql.LINE_COUNTS_SQL),
     (etl.wine_etl_rerun, etl_sql.WINE_TABLE_SQL),
     (etl.reject_summary, etl_sql.FILE_COUNTS_SQL),
+    (etl.reject_reasons, etl_sql.REJECT_REASONS_SQL),
     (etl.scan_sharded_csv, etl_sql.WINE_DATA_LINES_SQL),
     (etl.typed_ingest, etl_sql.TYPED_SALES_SQL),
     (etl.quarantine_invalid, etl_sql.WINE_VERDICTS_SQL),

@@ -41,10 +41,7 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, tables, scratch_dir):
     accepted_ids = streamed.select("message_id").distinct().count()
     rejected_ids = read_batch_folders(spark, rejects, messages.REJECT_SCHEMA).select("message_id").distinct().count()
     distinct_ids = table.select("message_id").distinct().count()
-    empty_arrays = messages.parse_messages(table.dropDuplicates(["message_id"])).where(
-        F.col("accepted") & (F.size("records") == 0)
-    ).count()
-    assert accepted_ids + rejected_ids + empty_arrays == distinct_ids
+    assert accepted_ids + rejected_ids == distinct_ids
 
 
 def test_stream_totals_equal_batch_totals(spark, tables, scratch_dir):
