@@ -4,7 +4,7 @@
     python -m shardwise.cli job NAME --tables DIR --output PATH
 
 ``combined-etl`` is the daily job: both ETL branches share one run stamp
-(default: now, UTC) and write under ``ROOT/<branch>/<stamp>/``. ``job`` runs
+(default: now, UTC) and write into ``ROOT/<stamp>/``. ``job`` runs
 any other job of the package and writes its result as Parquet.
 """
 

@@ -1,4 +1,4 @@
-"""Bounded-memory summaries: heavy hitters and distinct counts.
+"""Bounded-memory summaries: heavy hitters.
 
 Heavy hitters use mergeable Misra-Gries summaries. Each task condenses its
 rows to at most ``capacity`` counters plus the amount it subtracted; the
@@ -85,8 +85,3 @@ def heavy_hitters(items: DataFrame, item_col: str, epsilon: float, support: floa
         .where(estimate >= F.lit(support * n))
         .select(F.col("item").alias(item_col), estimate.alias("estimate"))
     )
-
-
-def approx_distinct(rows: DataFrame, col: str, relative_error: float = 0.01):
-    """HyperLogLog++ distinct-count column with the given relative standard deviation."""
-    return F.approx_count_distinct(col, rsd=relative_error)

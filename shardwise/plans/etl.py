@@ -7,6 +7,7 @@ run-stamped folder, and replaces a relational table all-or-nothing.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -20,6 +21,8 @@ from shardwise.sinks import files, tables
 from shardwise.sources.sharded import data_lines
 from shardwise.sources.tables import read_table, spread
 
+LOG = logging.getLogger(__name__)
+
 WINE_SCHEMA = "id bigint, winery string, variety string, province string, country string, points bigint, price double"
 SALES_SCHEMA = "time_stamp timestamp_ntz, product_name string, units_sold bigint, retail_price double"
 
@@ -81,7 +84,18 @@ def _write_outputs(tagged: DataFrame, folder: str, clean_name: str, error_name:
     files.write_csv(clean, f"{folder}/{clean_name}")
     rejects = tagged.where(~F.col("valid")).select("line").observe(rejected_seen, F.count(F.lit(1)).alias("n"))
     files.write_text(rejects, f"{folder}/{error_name}")
-    return int(valid_seen.get["n"]), int(rejected_seen.get["n"])
+    n_valid, n_rejected = int(valid_seen.get["n"]), int(rejected_seen.get["n"])
+    LOG.info("%s: %d valid rows, %d rejected lines", folder, n_valid, n_rejected)
+    return n_valid, n_rejected
+
+
+def _run_folder(spark: SparkSession, output_root: str, stamp: str, claim: bool) -> str:
+    if claim:
+        return files.claim_run_folder(spark, output_root, stamp)
+    folder = f"{output_root.rstrip('/')}/{stamp}"
+    if not files.path_exists(spark, folder):
+        raise FileNotFoundError(f"run folder was not claimed: {folder}")
+    return folder
 
 
 def run_wine_etl(
@@ -91,10 +105,15 @@ def run_wine_etl(
     stamp: str,
     jdbc_url: str | None,
     before_swap=None,
+    claim: bool = True,
 ) -> EtlResult:
     """Validate wine lines, write ``raw_winery`` and ``error_winery`` under ``output_root/stamp``,
-    and replace the keyed catalogue table (when ``jdbc_url`` is given)."""
-    folder = files.claim_run_folder(spark, output_root, stamp)
+    and replace the keyed catalogue table (when ``jdbc_url`` is given).
+
+    With ``claim`` the run folder must not exist yet; otherwise the caller has
+    claimed it for several jobs of one run.
+    """
+    folder = _run_folder(spark, output_root, stamp, claim)
     tagged = stage_verdicts(tagged_wine_lines(spark, tables_dir), "wine")
     n_valid, n_rejected = _write_outputs(tagged, folder, "raw_winery", "error_winery", ingest.WINE_COLUMNS)
     if jdbc_url:
@@ -104,11 +123,11 @@ def run_wine_etl(
 
 
 def run_sales_etl(
-    spark: SparkSession, tables_dir: str, output_root: str, stamp: str, jdbc_url: str | None
+    spark: SparkSession, tables_dir: str, output_root: str, stamp: str, jdbc_url: str | None, claim: bool = True
 ) -> EtlResult:
     """Validate sales lines, write ``raw_sales`` and ``error_sales`` under ``output_root/stamp``,
     and replace the sales table (date, text, integer and decimal columns, no key)."""
-    folder = files.claim_run_folder(spark, output_root, stamp)
+    folder = _run_folder(spark, output_root, stamp, claim)
     tagged = stage_verdicts(tagged_sales_lines(spark, tables_dir), "sales")
     n_valid, n_rejected = _write_outputs(tagged, folder, "raw_sales", "error_sales", ingest.SALES_COLUMNS)
     if jdbc_url:
@@ -143,9 +162,10 @@ def line_counts(tagged: DataFrame, dataset: str, by_file: bool) -> DataFrame:
 def run_combined_etl(
     spark: SparkSession, tables_dir: str, output_root: str, stamp: str, jdbc_url: str | None
 ) -> DataFrame:
-    """Both ETL jobs as independent branches sharing one run stamp; the per-data-set counts."""
-    wine = run_wine_etl(spark, tables_dir, output_root + "/wine", stamp, jdbc_url)
-    sales = run_sales_etl(spark, tables_dir, output_root + "/sales", stamp, jdbc_url)
+    """Both ETL jobs as independent branches writing into one run-stamped folder; the per-data-set counts."""
+    files.claim_run_folder(spark, output_root, stamp)
+    wine = run_wine_etl(spark, tables_dir, output_root, stamp, jdbc_url, claim=False)
+    sales = run_sales_etl(spark, tables_dir, output_root, stamp, jdbc_url, claim=False)
     return line_counts(wine.tagged, "wine", False).unionByName(line_counts(sales.tagged, "sales", False))
 
 

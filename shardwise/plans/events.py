@@ -15,7 +15,7 @@ from shardwise.sinks import files
 from shardwise.sources.tables import read_table, spread
 from shardwise.streaming.messages import accepted_records, parse_messages
 
-DISTINCT_RELATIVE_ERROR = 0.01
+DISTINCT_SKETCH_LG_K = 14
 
 
 def job_start() -> datetime:
@@ -75,13 +75,18 @@ def hourly_sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_products_hourly(
-    spark: SparkSession, tables_dir: str, relative_error: float = DISTINCT_RELATIVE_ERROR
+    spark: SparkSession, tables_dir: str, lg_config_k: int = DISTINCT_SKETCH_LG_K
 ) -> DataFrame:
-    """Estimated distinct product ids per sliding hour (HyperLogLog++, mergeable partial sketches)."""
+    """Estimated distinct product ids per sliding hour.
+
+    Each task builds one HyperLogLog sketch per window (exact coupon lists while
+    a window holds few ids), the sketches merge across tasks, and the estimate
+    is read from the merged sketch. With ``2**14`` buckets the relative standard
+    error is about 0.8%, far inside a 5% bound.
+    """
+    sketch = F.hll_sketch_agg("product_id", lg_config_k)
     return window_aggregate(
-        _timed_till_lines(spark, tables_dir),
-        "event_time",
-        [F.approx_count_distinct("product_id", rsd=relative_error).alias("products_estimate")],
+        _timed_till_lines(spark, tables_dir), "event_time", [F.hll_sketch_estimate(sketch).alias("products_estimate")]
     )
 
 

@@ -12,7 +12,9 @@ JDBC_URL_CONF = "shardwise.jdbc.url"
 
 
 def build_session(master: str = "local[*]", app_name: str = "shardwise", **conf: str) -> SparkSession:
-    """A session with adaptive execution on and UTC as the session time zone."""
+    """A session with adaptive execution on, UTC as the session time zone, and
+    RocksDB for streaming state (the message ids kept for deduplication grow
+    with the stream and stay off the JVM heap there)."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -21,6 +23,10 @@ def build_session(master: str = "local[*]", app_name: str = "shardwise", **conf:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
