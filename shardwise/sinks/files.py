@@ -26,7 +26,8 @@ class RunFolderExistsError(RuntimeError):
     """The run-stamped output folder already exists; nothing was written."""
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path`` (any scheme the cluster knows)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,7 +35,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -67,11 +68,11 @@ def write_single_csv(rows: DataFrame, path: str, order_by: list[str]) -> None:
     spark = rows.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     rows.orderBy(*order_by).coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(staging)
-    fs, staging_path = _fs_and_path(spark, staging)
+    fs, staging_path = hadoop_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    _, target = _fs_and_path(spark, path)
+    _, target = hadoop_path(spark, path)
     if fs.exists(target):
         raise FileExistsError(path)
     if not fs.rename(parts[0], target):
@@ -82,7 +83,7 @@ def write_single_csv(rows: DataFrame, path: str, order_by: list[str]) -> None:
 def claim_run_folder(spark: SparkSession, root: str, run_stamp: str) -> str:
     """Create ``root/run_stamp`` for one run, failing when an earlier run already made it."""
     folder = f"{root.rstrip('/')}/{run_stamp}"
-    fs, p = _fs_and_path(spark, folder)
+    fs, p = hadoop_path(spark, folder)
     if fs.exists(p):
         raise RunFolderExistsError(f"run folder already exists: {folder}")
     fs.mkdirs(p)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shardwise.session import fresh_path
-from shardwise.sinks.files import _fs_and_path
+from shardwise.sinks.files import hadoop_path
 from shardwise.sources.tables import table_path
 
 BATCH_PREFIX = "batch_id="
@@ -22,7 +22,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    fs, p = _fs_and_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if fs.getFileStatus(p).isFile():
         parent, file_name = path.rsplit("/", 1)
         path = f"{parent}/[{file_name[0]}]{file_name[1:]}"
@@ -78,7 +78,7 @@ def complete_table_writer(
 
 
 def _batch_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    fs, p = _fs_and_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     found = []

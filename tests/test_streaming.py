@@ -85,3 +85,45 @@ def test_watermarked_counts_never_exceed_the_complete_counts(spark, tables):
     complete = {r.window_start: r.messages for r in messages.stream_sliding_window_count(spark, tables).collect()}
     assert closed and set(closed) <= set(complete)
     assert all(closed[k] <= complete[k] for k in closed)
+
+
+def test_running_totals_survive_a_restart(spark, tables, scratch_dir):
+    source, out, checkpoint = (f"{scratch_dir}/{n}" for n in ("src", "out", "ckpt"))
+    table = spark.read.parquet(f"{tables}/sale_messages.parquet")
+    schema = table.schema
+
+    def run():
+        parsed = messages.parse_messages(messages.first_deliveries(_stream(spark, schema, source)))
+        complete_table_writer(messages.units_per_product_stream(parsed), out, checkpoint).awaitTermination()
+
+    table.where(F.col("message_id") % 2 == 0).coalesce(1).write.parquet(f"{source}/a")
+    run()
+    table.coalesce(1).write.parquet(f"{source}/b")
+    run()
+    run()
+    streamed = read_complete_table(spark, out)
+    batch = messages.units_per_product(messages.accepted_records(messages.parse_messages(table.dropDuplicates(["message_id"]))))
+    only_stream, only_batch = differences([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
+    assert not only_stream and not only_batch
+
+
+def test_till_stream_restart_counts_no_line_twice(spark, tables, scratch_dir):
+    from shardwise.streaming.till import till_window_counts
+
+    source, out, checkpoint = (f"{scratch_dir}/{n}" for n in ("src", "out", "ckpt"))
+    lines = spark.read.parquet(f"{tables}/sales_tsv.parquet")
+    fixed = events.job_start()
+
+    def run():
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
+        complete_table_writer(till_window_counts(stream, fixed), out, checkpoint).awaitTermination()
+
+    lines.where(F.col("line_no") % 2 == 0).coalesce(1).write.parquet(f"{source}/a")
+    run()
+    lines.where(F.col("line_no") % 2 == 1).coalesce(1).write.parquet(f"{source}/b")
+    run()
+    run()
+    streamed = read_complete_table(spark, out)
+    batch = events.hourly_sales(spark, tables, fallback=fixed, output=f"{scratch_dir}/batch")
+    only_stream, only_batch = differences([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
+    assert not only_stream and not only_batch
