@@ -179,19 +179,17 @@ def combined_etl(spark: SparkSession, tables_dir: str, stamp: str | None = None)
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per input file: data lines, accepted rows and rejected lines, for both ETL inputs.
 
-    Counted over every line of the file (line 1 contributes to no count), so a
+    Every line of a file is read once, line 1 included but counted nowhere, so a
     file whose data lines are all rejected, or that has none, still has a row.
     """
 
     def per_file(name: str, dataset: str, tag) -> DataFrame:
-        lines = read_table(spark, tables_dir, name)
-        tagged = tag(lines).select("file_name", "line_no", "valid")
-        heads = lines.where(F.col("line_no") == 1).select("file_name", "line_no", F.lit(None).cast("boolean").alias("valid"))
-        everything = tagged.where(F.col("line_no") > 1).unionByName(heads)
-        return everything.groupBy("file_name").agg(
-            F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines"),
-            F.count(F.when(F.col("valid"), 1)).alias("valid_rows"),
-            F.count(F.when(~F.col("valid"), 1)).alias("rejected_rows"),
+        tagged = tag(spread(read_table(spark, tables_dir, name))).select("file_name", "line_no", "valid")
+        data = F.col("line_no") > 1
+        return tagged.groupBy("file_name").agg(
+            F.count(F.when(data, 1)).alias("data_lines"),
+            F.count(F.when(data & F.col("valid"), 1)).alias("valid_rows"),
+            F.count(F.when(data & ~F.col("valid"), 1)).alias("rejected_rows"),
         ).select(F.lit(dataset).alias("dataset"), "file_name", "data_lines", "valid_rows", "rejected_rows")
 
     return per_file("wine_csv", "wine", ingest.tag_wine_lines).unionByName(
