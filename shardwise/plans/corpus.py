@@ -36,7 +36,7 @@ def search_lines_prefix(
     spark: SparkSession, tables_dir: str, term: str = corpus.IMPORT_KEYWORD, output: str | None = None
 ) -> DataFrame:
     """Source lines starting with ``term`` (a grep); the matches are written as text files."""
-    matches = corpus.lines_starting_with(scan_text(spark, tables_dir), term)
+    matches = files.materialize(corpus.lines_starting_with(scan_text(spark, tables_dir), term), "grep-prefix-rows")
     files.write_text(matches, output or fresh_path(spark, "grep-prefix"))
     return matches
 
@@ -45,7 +45,7 @@ def search_lines_contains(
     spark: SparkSession, tables_dir: str, term: str = "California", output: str | None = None
 ) -> DataFrame:
     """Catalogue lines, headers included, containing ``term``; the matches are written as text files."""
-    matches = corpus.lines_containing(read_table(spark, tables_dir, "wine_csv"), term)
+    matches = files.materialize(corpus.lines_containing(read_table(spark, tables_dir, "wine_csv"), term), "grep-rows")
     files.write_text(matches, output or fresh_path(spark, "grep-contains"))
     return matches
 
@@ -68,7 +68,7 @@ def popular_packages_top(spark: SparkSession, tables_dir: str, k: int = corpus.P
 
 def popular_packages(spark: SparkSession, tables_dir: str, k: int = 5, output: str | None = None) -> DataFrame:
     """The ``k`` most imported packages and prefixes; written as ``package,uses`` text lines."""
-    top = popular_packages_top(spark, tables_dir, k).select("package", "uses", "rank")
+    top = files.materialize(popular_packages_top(spark, tables_dir, k).select("package", "uses", "rank"), "popular")
     lines = top.orderBy("rank").select(F.concat_ws(",", "package", F.col("uses").cast("string")).alias("line"))
     files.write_text(lines.coalesce(1), output or fresh_path(spark, "popular-packages"))
     return top
@@ -108,17 +108,14 @@ def packages_needing_help(spark: SparkSession, tables_dir: str, output: str | No
     packages, and write the result as one unsharded CSV file."""
     read_table(spark, tables_dir, "java_files").createOrReplaceTempView("java_files")
     scored = packages_needing_help_from(spark, scan_table_query(spark, CORPUS_QUERY))
-    files.write_single_csv(scored, output or fresh_path(spark, "help-score") + ".csv", ["package"])
-    return scored
+    path = output or fresh_path(spark, "help-score") + ".csv"
+    files.write_single_csv(scored, path, ["package"])
+    return files.read_csv(spark, path, "package string, score double")
 
 
 def write_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The help scores written as exactly one CSV file, read back."""
-    path = fresh_path(spark, "help-score") + ".csv"
-    read_table(spark, tables_dir, "java_files").createOrReplaceTempView("java_files")
-    scored = packages_needing_help_from(spark, scan_table_query(spark, CORPUS_QUERY))
-    files.write_single_csv(scored, path, ["package"])
-    return files.read_csv(spark, path, "package string, score double")
+    """The help scores written as exactly one CSV file at a fresh path, read back."""
+    return packages_needing_help(spark, tables_dir, output=fresh_path(spark, "help-score-file") + ".csv")
 
 
 def limit_input(spark: SparkSession, tables_dir: str, n: int = 3000) -> DataFrame:

@@ -243,8 +243,18 @@ def typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every wine data line with its verdict; the run's counts are observed on the side."""
-    return ingest.quarantine(tagged_wine_lines(spark, tables_dir))
+    """Every wine data line with its verdict.
+
+    The run's valid and rejected line counts are collected as observed metrics
+    named ``quarantine_counts`` while the result is computed; Spark reports them
+    to query listeners and in the event log without an extra pass.
+    """
+    verdicts = ingest.quarantine(tagged_wine_lines(spark, tables_dir))
+    return verdicts.observe(
+        "quarantine_counts",
+        F.count(F.when(F.col("valid"), 1)).alias("valid_lines"),
+        F.count(F.when(~F.col("valid"), 1)).alias("rejected_lines"),
+    )
 
 
 def default_empty(spark: SparkSession, tables_dir: str) -> DataFrame:

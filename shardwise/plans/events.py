@@ -50,7 +50,8 @@ def hourly_sales(
     spark: SparkSession, tables_dir: str, fallback: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Till lines per sliding hour (every line, blank and broken ones included); one text line per window."""
-    counts = window_counts(timed_lines(spread(read_table(spark, tables_dir, "sales_tsv")), fallback), "event_time", "sales")
+    timed = timed_lines(spread(read_table(spark, tables_dir, "sales_tsv")), fallback)
+    counts = files.materialize(window_counts(timed, "event_time", "sales"), "hourly-sales-table")
     files.write_text(window_label_lines(counts, "sales"), output or fresh_path(spark, "hourly-sales"))
     return counts
 

@@ -39,14 +39,15 @@ def product_revenue(spark: SparkSession, tables_dir: str, report_path: str | Non
 
     Rejected lines are left out without failing the job.
     """
-    per_product = retail.revenue_per_product(retail.revenue_lines(_sales_lines(spark, tables_dir), exact_fields=False))
+    revenue = retail.revenue_lines(_sales_lines(spark, tables_dir), exact_fields=False)
+    per_product = files.materialize(retail.revenue_per_product(revenue), "product-revenue-table")
     files.write_text(retail.revenue_report_lines(per_product), report_path or fresh_path(spark, "product-revenue"))
     return per_product
 
 
 def top_products(spark: SparkSession, tables_dir: str, k: int = 10, report_path: str | None = None) -> DataFrame:
     """The ``k`` products with most revenue, ranked; the ranked list is written as text lines."""
-    ranked = retail.top_products(line_revenue(spark, tables_dir), k)
+    ranked = files.materialize(retail.top_products(line_revenue(spark, tables_dir), k), "top-products-table")
     report = ranked.orderBy("rank").select(name_value_line(F.col("product_name"), F.col("revenue")).alias("line"))
     files.write_text(report.coalesce(1), report_path or fresh_path(spark, "top-products"))
     return ranked.select("product_name", "revenue", "rank")
@@ -107,10 +108,10 @@ def split_sales_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_and_poor_sellers(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Top and poor till lines; both name lists are written in one pass, one folder per tier."""
     tiers = retail.tag_tiers(_till(spark, tables_dir)).select("tier", "product_name")
-    tiers.write.mode("errorifexists").partitionBy("tier").option("lineSep", "\n").text(
-        output or fresh_path(spark, "tiers")
-    )
-    return tiers
+    path = output or fresh_path(spark, "tiers")
+    tiers.write.mode("errorifexists").partitionBy("tier").option("lineSep", "\n").text(path)
+    written = spark.read.option("lineSep", "\n").text(path)
+    return written.select(F.col("tier").cast("string").alias("tier"), F.col("value").alias("product_name"))
 
 
 def semi_join_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,8 +124,9 @@ def semi_join_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_sellers_on_offer(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Names of top-selling till lines whose product is on offer; written as text lines."""
     names = semi_join_offers(spark, tables_dir).select("product_name")
-    files.write_text(names, output or fresh_path(spark, "top-on-offer"), column="product_name")
-    return names
+    path = output or fresh_path(spark, "top-on-offer")
+    files.write_text(names, path, column="product_name")
+    return files.read_text(spark, path).withColumnRenamed("line", "product_name")
 
 
 def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,8 +36,10 @@ def build_session(master: str = "local[*]", app_name: str = "shardwise", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run), a fresh local folder is
-    created and installed as the checkpoint folder, so later calls agree.
+    When the session has none and runs in local mode (tests, a laptop), a
+    fresh local folder is created and installed as the checkpoint folder, so
+    later calls agree. On a cluster a missing setting is an error: a folder on
+    the driver's disk is not visible to executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir (or shardwise.output.dir) to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="shardwise-ckpt-"))
     return sc.getCheckpointDir()
 

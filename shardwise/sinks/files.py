@@ -39,6 +39,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` once as Parquet under the shared output root and read them back.
+
+    Jobs that both write a report and return their result use the copy for
+    both, so the input is scanned and aggregated once, and a lost executor
+    re-reads the copy instead of recomputing the job.
+    """
+    from shardwise.session import fresh_path
+
+    spark = rows.sparkSession
+    path = fresh_path(spark, name)
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
     """One element per line, no quoting or header; fails if ``path`` exists."""
     lines.select(column).write.mode("errorifexists").option("lineSep", "\n").text(path)

@@ -45,7 +45,9 @@ def test_header_filter_reaches_the_scan(spark, tables):
 
 
 def test_term_filter_reaches_the_scan(spark, tables):
-    plan = _plan(corpus.search_lines_contains(spark, tables, output=None))
+    from shardwise.operators.corpus import lines_containing
+
+    plan = _plan(lines_containing(spark.read.parquet(f"{tables}/wine_csv.parquet"), "California"))
     assert "StringContains(line,California)" in plan
 
 
