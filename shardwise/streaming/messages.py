@@ -50,9 +50,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.when(kind.startswith("OBJECT"), F.array(value))
         .when(kind.startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
     )
-    publish_time = F.col("publish_time")
-    if dict(messages.dtypes)["publish_time"] == "timestamp_ntz":
-        publish_time = ntz_as_utc(publish_time)
+    publish_time = _utc_publish_time(messages)
     parsed = messages.select(
         "message_id", publish_time.alias("publish_time"), "payload", records.alias("records")
     )
@@ -80,14 +78,25 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
     return keep_rows(parsed, ~F.col("accepted"), ["message_id", "publish_time", "payload"])
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
+def first_deliveries(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each ``message_id`` once: later redeliveries are dropped.
 
-    Deduplication keeps every id seen in the checkpointed state (no watermark,
-    so late first deliveries are never lost); use a RocksDB state store for
-    large id spaces.
+    By default every id seen stays in the checkpointed state (no watermark), so
+    a late first delivery is never lost; use a RocksDB state store for large id
+    spaces. With ``horizon`` (for example ``"4 days"``) ids are forgotten once
+    the publish-time watermark passes them by that much, which bounds the state
+    but drops messages arriving later than the horizon.
     """
-    return stream.dropDuplicates(["message_id"])
+    if horizon is None:
+        return stream.dropDuplicates(["message_id"])
+    timed = stream.withColumn("publish_time", _utc_publish_time(stream)).withWatermark("publish_time", horizon)
+    return timed.dropDuplicatesWithinWatermark(["message_id"])
+
+
+def _utc_publish_time(df: DataFrame) -> Column:
+    if dict(df.dtypes)["publish_time"] == "timestamp_ntz":
+        return ntz_as_utc(F.col("publish_time"))
+    return F.col("publish_time")
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,8 +169,7 @@ def stream_units_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_counts_stream(stream: DataFrame) -> DataFrame:
     """Distinct messages per sliding hour of publish time, accepted or rejected, late ones included."""
     deduped = first_deliveries(stream)
-    ts = ntz_as_utc(F.col("publish_time")) if dict(deduped.dtypes)["publish_time"] == "timestamp_ntz" else F.col("publish_time")
-    grouped = deduped.select(ts.alias("ts")).groupBy(sliding_window("ts").alias("w")).agg(
+    grouped = deduped.select(_utc_publish_time(deduped).alias("ts")).groupBy(sliding_window("ts").alias("w")).agg(
         F.count(F.lit(1)).alias("messages")
     )
     return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages")
@@ -179,8 +187,7 @@ def watermarked_window_counts(stream: DataFrame, delay: str = "10 minutes") -> D
     Messages older than the watermark are dropped, and so is deduplication
     state older than it, which keeps the state bounded.
     """
-    ts = ntz_as_utc(F.col("publish_time")) if dict(stream.dtypes)["publish_time"] == "timestamp_ntz" else F.col("publish_time")
-    timed = stream.select("message_id", ts.alias("ts")).withWatermark("ts", delay)
+    timed = stream.select("message_id", _utc_publish_time(stream).alias("ts")).withWatermark("ts", delay)
     deduped = timed.dropDuplicatesWithinWatermark(["message_id"])
     grouped = deduped.groupBy(sliding_window("ts").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
     return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages")

@@ -127,3 +127,14 @@ def test_till_stream_restart_counts_no_line_twice(spark, tables, scratch_dir):
     batch = events.hourly_sales(spark, tables, fallback=fixed, output=f"{scratch_dir}/batch")
     only_stream, only_batch = differences([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
     assert not only_stream and not only_batch
+
+
+def test_bounded_dedupe_horizon_keeps_first_deliveries_inside_it(spark, tables, scratch_dir):
+    schema = _split_source(spark, tables, f"{scratch_dir}/src")
+    stream = messages.first_deliveries(_stream(spark, schema, f"{scratch_dir}/src"), horizon="30 days")
+    query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ckpt") \
+        .trigger(availableNow=True).start(f"{scratch_dir}/out")
+    query.awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    assert got.groupBy("message_id").count().where("count > 1").count() == 0
+    assert got.count() <= spark.read.parquet(f"{tables}/sale_messages.parquet").select("message_id").distinct().count()
