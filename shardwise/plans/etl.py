@@ -118,7 +118,7 @@ def run_wine_etl(
     n_valid, n_rejected = _write_outputs(tagged, folder, "raw_winery", "error_winery", ingest.WINE_COLUMNS)
     if jdbc_url:
         conformed = ingest.conform_wines(ingest.valid_wines(tagged))
-        tables.replace_table(conformed, jdbc_url, ingest.WINE_TABLE, before_swap=before_swap)
+        tables.replace_table(conformed, jdbc_url, ingest.WINE_TABLE, before_swap=before_swap, expected_rows=n_valid)
     return EtlResult(folder, n_valid, n_rejected, tagged)
 
 
@@ -131,7 +131,8 @@ def run_sales_etl(
     tagged = stage_verdicts(tagged_sales_lines(spark, tables_dir), "sales")
     n_valid, n_rejected = _write_outputs(tagged, folder, "raw_sales", "error_sales", ingest.SALES_COLUMNS)
     if jdbc_url:
-        tables.replace_table(ingest.conform_sales(ingest.valid_sales(tagged)), jdbc_url, ingest.SALES_TABLE)
+        conformed = ingest.conform_sales(ingest.valid_sales(tagged))
+        tables.replace_table(conformed, jdbc_url, ingest.SALES_TABLE, expected_rows=n_valid)
     return EtlResult(folder, n_valid, n_rejected, tagged)
 
 
