@@ -60,6 +60,28 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("accepted", accepted)
 
 
+def reject_reason(parsed: DataFrame) -> Column:
+    """Why a parsed message is rejected (null when accepted): the first failing rule."""
+    value = F.try_parse_json(F.col("payload"))
+    kind = _variant_type(value)
+
+    def any_record(test) -> Column:
+        return F.exists("records", test)
+
+    def name_type(record: Column) -> Column:
+        return _variant_type(F.variant_get(record, "$.product_name", "variant"))
+
+    return (
+        F.when(F.col("accepted"), F.lit(None).cast("string"))
+        .when(value.isNull(), "not_json")
+        .when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), "not_object_or_array")
+        .when(F.size("records") == 0, "empty_array")
+        .when(any_record(lambda r: ~_variant_type(r).startswith("OBJECT")), "record_not_object")
+        .when(any_record(lambda r: F.coalesce(name_type(r) != "STRING", F.lit(True))), "bad_product_name")
+        .otherwise("bad_units_sold")
+    )
+
+
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """One row per record of an accepted message: ``message_id, item, publish_time, product_name, units_sold``."""
     kept = keep_rows(parsed, F.col("accepted"), ["message_id", "publish_time", "records"])
@@ -118,6 +140,19 @@ def run_ingest(stream: DataFrame, records_path: str, rejects_path: str, checkpoi
     return batch_folder_writer(parsed, outputs, checkpoint, trigger)
 
 
+def message_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected first deliveries per reason: how many, and the first and last publish time."""
+    from shardwise.sources.tables import read_table
+
+    parsed = parse_messages(read_table(spark, tables_dir, "sale_messages").dropDuplicates(["message_id"]))
+    reasons = keep_rows(parsed.withColumn("reason", reject_reason(parsed)), ~F.col("accepted"), ["reason", "publish_time"])
+    return reasons.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("publish_time").alias("first_publish_time"),
+        F.max("publish_time").alias("last_publish_time"),
+    )
+
+
 def stream_json_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message table ingested as a stream until caught up; the records table read back."""
     (records, rejects), checkpoint = stream_paths(spark, "ingest", 2)

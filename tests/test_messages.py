@@ -74,3 +74,33 @@ def test_hand_written_payloads(spark):
     accepted = sorted((r.message_id, r.item, r.product_name, r.units_sold) for r in messages.accepted_records(parsed).collect())
     assert accepted == [(0, 0, "a ", 3), (1, 0, "b", 2), (1, 1, "c", 1), (7, 0, "é", -4)]
     assert sorted(r.message_id for r in messages.rejected_messages(parsed).collect()) == [2, 3, 4, 5, 6, 8, 9, 10, 11, 12]
+
+
+def _reason(payload: str):
+    try:
+        value = json.loads(payload)
+    except ValueError:
+        return "not_json"
+    if not isinstance(value, (list, dict)):
+        return "not_object_or_array"
+    items = value if isinstance(value, list) else [value]
+    if not items:
+        return "empty_array"
+    if any(not isinstance(item, dict) for item in items):
+        return "record_not_object"
+    if any(not isinstance(item.get("product_name"), str) for item in items):
+        return "bad_product_name"
+    if _records(payload) is None:
+        return "bad_units_sold"
+    return None
+
+
+def test_reject_reasons_match_python_json(spark, tables):
+    table = spark.read.parquet(f"{tables}/sale_messages.parquet").dropDuplicates(["message_id"])
+    expected = {}
+    for row in table.select("payload").collect():
+        reason = _reason(row.payload)
+        if reason:
+            expected[reason] = expected.get(reason, 0) + 1
+    got = {r.reason: r.messages for r in messages.message_reject_reasons(spark, tables).collect()}
+    assert got == expected
