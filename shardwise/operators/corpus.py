@@ -89,6 +89,40 @@ def marker_lines_per_file(
     return keep_rows(per_file, F.col("package").isNotNull())
 
 
+def file_summaries(
+    files: DataFrame, markers: Sequence[str] = MARKERS, import_keyword: str = IMPORT_KEYWORD,
+    package_keyword: str = PACKAGE_KEYWORD,
+) -> DataFrame:
+    """One compact row per file with content: ``file_id, imports, package, markers``.
+
+    ``imports`` holds the names of the file's import lines in order; ``package``
+    and ``markers`` are as in :func:`marker_lines_per_file` (package null when
+    the file declares none). Both the popularity and the help side of the help
+    score derive from these rows, so the corpus text is scanned once.
+    """
+    lines = split_lines(F.col("content"))
+    import_lines = F.filter(lines, lambda l: l.startswith(import_keyword))
+    names = F.filter(F.transform(import_lines, lambda l: statement_name(l, import_keyword)), lambda n: n.isNotNull())
+    package_line = F.try_element_at(F.filter(lines, lambda l: l.startswith(package_keyword)), F.lit(-1))
+    return files.where(F.col("content").isNotNull()).select(
+        "file_id",
+        names.alias("imports"),
+        statement_name(package_line, package_keyword).alias("package"),
+        F.size(F.filter(lines, lambda l: _contains_any(l, markers))).cast("bigint").alias("markers"),
+    )
+
+
+def uses_from_summaries(summaries: DataFrame) -> DataFrame:
+    """``package, uses`` from per-file summaries: every import name expanded to its prefixes."""
+    names = summaries.select(F.explode("imports").alias("name"))
+    return package_use_counts(expand_hierarchy(names))
+
+
+def help_from_summaries(summaries: DataFrame) -> DataFrame:
+    """``package, help`` from per-file summaries of files that declare a package."""
+    return help_per_package(keep_rows(summaries, F.col("package").isNotNull(), ["file_id", "package", "markers"]))
+
+
 def help_per_package(marker_rows: DataFrame) -> DataFrame:
     """``package, help``: each file's marker count credited to every prefix of its package,
     summed, keeping prefixes whose total is positive."""

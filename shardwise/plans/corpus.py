@@ -90,14 +90,15 @@ def lookup_join_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packages_needing_help_from(spark: SparkSession, corpus_files: DataFrame, k: int = corpus.POPULAR_K) -> DataFrame:
     """Help scores of the ``k`` most popular packages found in ``corpus_files`` (a ``content`` column).
 
-    Both measures come from the same files: popularity from import lines,
-    help from marker lines under each file's package. The top-k side is
-    bounded by ``k`` rows, so it is broadcast to the help side.
+    The corpus text is scanned once into small per-file summaries (import
+    names, package, marker count), written to shared storage; popularity and
+    help both aggregate those. The top-k side is bounded by ``k`` rows, so it
+    is broadcast to the help side.
     """
     with_ids = corpus_files.select(F.monotonically_increasing_id().alias("file_id"), "content")
-    lines = corpus.source_lines(with_ids)
-    popular = corpus.popular_packages(corpus.package_use_counts(corpus.expand_hierarchy(corpus.import_names(lines))), k)
-    help_rows = corpus.help_per_package(corpus.marker_lines_per_file(with_ids))
+    summaries = files.materialize(corpus.file_summaries(with_ids), "file-summaries")
+    popular = corpus.popular_packages(corpus.uses_from_summaries(summaries), k)
+    help_rows = corpus.help_from_summaries(summaries)
     return corpus.score_packages(popular.select("package", "uses"), help_rows, broadcast_uses=True).select(
         "package", "score"
     )

@@ -63,3 +63,16 @@ def test_scores_need_both_counts_above_one(spark):
 def test_first_files_are_the_smallest_ids(spark):
     files = _files(spark, [f"f{i}" for i in range(10)])
     assert [r.file_id for r in corpus.first_files(files, 3).collect()] == [1, 2, 3]
+
+
+def test_file_summaries_give_the_same_uses_and_help(spark, tables):
+    from tests.comparison import differences
+
+    files = spark.read.parquet(f"{tables}/java_files.parquet")
+    summaries = corpus.file_summaries(files)
+    by_lines = corpus.package_use_counts(corpus.expand_hierarchy(corpus.import_names(corpus.source_lines(files))))
+    a, b = differences([tuple(r) for r in corpus.uses_from_summaries(summaries).collect()], [tuple(r) for r in by_lines.collect()])
+    assert not a and not b
+    help_lines = corpus.help_per_package(corpus.marker_lines_per_file(files))
+    a, b = differences([tuple(r) for r in corpus.help_from_summaries(summaries).collect()], [tuple(r) for r in help_lines.collect()])
+    assert not a and not b
