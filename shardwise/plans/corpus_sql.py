@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the source-corpus jobs, over the raw ``java_files`` table."""
+"""Result SQL (DuckDB) for the source-corpus jobs, over the raw ``java_files`` table."""
 
 from __future__ import annotations
 

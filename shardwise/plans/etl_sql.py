@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ETL jobs, over ``wine_csv`` and ``sales_csv``."""
+"""Result SQL (DuckDB) for the ETL jobs, over ``wine_csv`` and ``sales_csv``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the event-time jobs whose results do not depend on the clock."""
+"""Result SQL (DuckDB) for the event-time jobs whose results do not depend on the clock."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the retail jobs, over ``sales_csv``, ``sales_tsv`` and ``offers_tsv``."""
+"""Result SQL (DuckDB) for the retail jobs, over ``sales_csv``, ``sales_tsv`` and ``offers_tsv``."""
 
 from __future__ import annotations
 

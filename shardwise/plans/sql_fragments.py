@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the result SQL of the jobs.
 
-Each reference query restates, in plain SQL over the raw tables, what one
+Each result query restates, in plain SQL over the raw tables, what one
 job returns; tests run it in DuckDB and compare with the Spark result.
 """
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked over whole tables against plain Python."""
+"""Queries without result SQL, checked over whole tables against plain Python."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what its SQL states, over the sf0.01 tables."""
+"""Every job with result SQL returns exactly what its SQL states, over the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_result_sql(spark, tables, job, sql):
     result = job(spark, tables)
     columns, expected = duck_rows(tables, sql)
     assert result.columns == columns
@@ -86,7 +86,7 @@ def test_job_matches_reference_sql(spark, tables, job, sql):
     (retail.top_sellers_on_offer, retail_sql.TOP_SELLER_NAMES_ON_OFFER_SQL),
     (corpus.packages_needing_help, corpus_sql.POPULAR_PACKAGE_SCORES_SQL),
 ], ids=["wine_etl", "message_ingest", "offers", "help_score"])
-def test_job_matches_reference_sql_on_odd_tables(spark, data_root, job, sql):
+def test_job_matches_result_sql_on_odd_tables(spark, data_root, job, sql):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     odd = f"{data_root}/odd"
     if not os.path.isdir(odd):
