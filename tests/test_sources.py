@@ -47,3 +47,20 @@ def test_daily_entry_point_runs_both_branches_under_one_stamp(spark, tables, scr
     outputs = sorted(os.listdir(f"{scratch_dir}/out/20240105_0200"))
     assert outputs == ["error_sales", "error_winery", "raw_sales", "raw_winery"]
     spark.conf.unset("shardwise.jdbc.url")
+
+
+def test_numbered_lines_across_splits_match_whole_file_reading(spark, scratch_dir):
+    from shardwise.sources.text import number_text_lines
+
+    body = "\n".join(f"line {i}" + (" x" * (i % 7)) if i % 11 else "" for i in range(1, 3001))
+    _write(scratch_dir, "big_1.txt", body + "\n")
+    _write(scratch_dir, "big_2.txt", "a\r\nb\n\nc")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = {(r.file_name, r.line_no): r.line for r in number_text_lines(spark, f"{scratch_dir}/big_*.txt").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    whole = {(r.file_name, r.line_no): r.line for r in read_text_files(spark, f"{scratch_dir}/big_*.txt").collect()}
+    assert split == whole
+    assert len(whole) == 3000 + 4
