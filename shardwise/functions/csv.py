@@ -42,8 +42,16 @@ def unquote_field(raw: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Field values of one CSV line as ``array<string>``; an empty line gives ``[]``."""
-    return F.transform(csv_raw_fields(line), unquote_field)
+    """Field values of one CSV line as ``array<string>``; an empty line gives ``[]``.
+
+    A line without any quote splits exactly at its commas, so it takes a plain
+    ``split``; only lines with quotes go through the tokenizer.
+    """
+    return (
+        F.when(line == "", F.array().cast("array<string>"))
+        .when(~line.contains('"'), F.split(line, ",", -1))
+        .otherwise(F.transform(csv_raw_fields(line), unquote_field))
+    )
 
 
 def field(fields: Column, position: int) -> Column:

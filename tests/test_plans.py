@@ -59,6 +59,7 @@ def test_scan_reads_only_needed_columns(spark, tables):
 def test_each_line_is_parsed_once(spark, tables):
     plan = etl.valid_wine_rows(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+    assert plan.count("split(line") == 1
 
 
 def test_help_score_broadcasts_only_the_bounded_side(spark, tables):
