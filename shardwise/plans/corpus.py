@@ -83,8 +83,14 @@ def help_per_package(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_join_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Help score for every imported package, without the popularity cut."""
-    return corpus.score_packages(package_use_counts(spark, tables_dir), help_per_package(spark, tables_dir))
+    """Help score for every imported package, without the popularity cut.
+
+    Both measures aggregate one written set of per-file summaries, so the
+    corpus text is scanned once; neither side is bounded, so Spark chooses the
+    join from their measured sizes.
+    """
+    summaries = files.materialize(corpus.file_summaries(_files(spark, tables_dir)), "file-summaries")
+    return corpus.score_packages(corpus.uses_from_summaries(summaries), corpus.help_from_summaries(summaries))
 
 
 def packages_needing_help_from(spark: SparkSession, corpus_files: DataFrame, k: int = corpus.POPULAR_K) -> DataFrame:
@@ -120,7 +126,7 @@ def write_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def limit_input(spark: SparkSession, tables_dir: str, n: int = 3000) -> DataFrame:
-    return corpus.first_files(_files(spark, tables_dir), n)
+    return corpus.first_files(read_table(spark, tables_dir, "java_files"), n)
 
 
 def scan_corpus_query(spark: SparkSession, tables_dir: str) -> DataFrame:
