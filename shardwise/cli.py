@@ -38,6 +38,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="shardwise")
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("combined-etl", help="run both ETL jobs under one run stamp")

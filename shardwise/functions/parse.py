@@ -30,10 +30,12 @@ def strip_space(col: Column) -> Column:
 
 
 def is_int_text(col: Column) -> Column:
+    """Whether the text is an integer: digits, an optional sign, white space around."""
     return F.coalesce(col.rlike(INT_TEXT), F.lit(False))
 
 
 def is_number_text(col: Column) -> Column:
+    """Whether the text is a number: decimal or exponent form, ``nan`` or ``inf``, white space around."""
     return F.coalesce(col.rlike(NUMBER_TEXT), F.lit(False))
 
 

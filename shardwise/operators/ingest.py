@@ -106,14 +106,17 @@ def tag_sales_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_wines(tagged: DataFrame) -> DataFrame:
+    """The valid wine lines' typed rows with their line keys."""
     return keep_rows(tagged, F.col("valid"), ["file_name", "line_no", *WINE_COLUMNS])
 
 
 def valid_sales(tagged: DataFrame) -> DataFrame:
+    """The valid sales lines' typed rows with their line keys."""
     return keep_rows(tagged, F.col("valid"), ["file_name", "line_no", *SALES_COLUMNS])
 
 
 def rejected_lines(tagged: DataFrame) -> DataFrame:
+    """The rejected lines verbatim, with their keys and first failing reason."""
     return keep_rows(tagged, ~F.col("valid"), ["file_name", "line_no", "line", "reason"])
 
 

@@ -21,14 +21,17 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every source file: ``file_id, line_no, line``; copies of a file give their own rows."""
     return corpus.source_lines(_files(spark, tables_dir))
 
 
 def filter_prefix(spark: SparkSession, tables_dir: str, term: str = corpus.PACKAGE_KEYWORD) -> DataFrame:
+    """Source lines starting with ``term`` (default ``package``) at the first character."""
     return corpus.lines_starting_with(scan_text(spark, tables_dir), term)
 
 
 def filter_contains(spark: SparkSession, tables_dir: str, term: str = "TODO") -> DataFrame:
+    """Source lines containing ``term`` (default ``TODO``), case-sensitive."""
     return corpus.lines_containing(scan_text(spark, tables_dir), term)
 
 
@@ -51,18 +54,22 @@ def search_lines_contains(
 
 
 def extract_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per import line that yields a name: ``file_id, line_no, name``."""
     return corpus.import_names(scan_text(spark, tables_dir))
 
 
 def expand_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (import statement, package prefix): ``file_id, line_no, package``."""
     return corpus.expand_hierarchy(extract_imports(spark, tables_dir))
 
 
 def package_use_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uses of every imported package and prefix, with no top-k cut: ``package, uses``."""
     return corpus.package_use_counts(expand_hierarchy(spark, tables_dir))
 
 
 def popular_packages_top(spark: SparkSession, tables_dir: str, k: int = corpus.POPULAR_K) -> DataFrame:
+    """The ``k`` (default 1,000) most used packages and prefixes: ``package, uses, rank``."""
     return corpus.popular_packages(package_use_counts(spark, tables_dir), k)
 
 
@@ -75,10 +82,12 @@ def popular_packages(spark: SparkSession, tables_dir: str, k: int = 5, output: s
 
 
 def count_marker_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file with a package line: ``file_id, package, markers`` (TODO/FIXME lines)."""
     return corpus.marker_lines_per_file(_files(spark, tables_dir))
 
 
 def help_per_package(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marker lines credited to every prefix of each file's package, positive totals only: ``package, help``."""
     return corpus.help_per_package(count_marker_lines(spark, tables_dir))
 
 
@@ -126,6 +135,7 @@ def write_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def limit_input(spark: SparkSession, tables_dir: str, n: int = 3000) -> DataFrame:
+    """The ``n`` files with the smallest ids, for a quick trial run that picks the same files every time."""
     return corpus.first_files(read_table(spark, tables_dir, "java_files"), n)
 
 

@@ -58,10 +58,12 @@ class EtlResult:
 
 
 def tagged_wine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wine data lines (line 1 of each file skipped) with typed fields, ``valid`` and ``reason``."""
     return ingest.tag_wine_lines(spread(data_lines(read_table(spark, tables_dir, "wine_csv"))))
 
 
 def tagged_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales data lines (line 1 of each file skipped) with typed fields, ``valid`` and ``reason``."""
     return ingest.tag_sales_lines(spread(data_lines(read_table(spark, tables_dir, "sales_csv"))))
 
 
@@ -240,6 +242,7 @@ def scan_sharded_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales data lines with their CSV field count and first four fields typed, null where they do not convert."""
     return ingest.typed_sales_fields(spread(data_lines(read_table(spark, tables_dir, "sales_csv"))))
 
 
@@ -259,18 +262,22 @@ def quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wine price rule per line with at least seven fields: raw text, value (empty is 0) and whether it defaulted."""
     return ingest.wine_price_defaults(spread(data_lines(read_table(spark, tables_dir, "wine_csv"))))
 
 
 def conform_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sales rows narrowed to the sales table's types: date, text (empty as null), int, decimal(20,6)."""
     return ingest.conform_sales(ingest.valid_sales(tagged_sales_lines(spark, tables_dir)))
 
 
 def valid_wine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid wine rows: ``file_name, line_no`` and the seven catalogue columns."""
     return ingest.valid_wines(tagged_wine_lines(spark, tables_dir))
 
 
 def valid_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid sales rows: ``file_name, line_no`` and the four export columns."""
     return ingest.valid_sales(tagged_sales_lines(spark, tables_dir))
 
 

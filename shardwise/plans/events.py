@@ -24,6 +24,7 @@ def job_start() -> datetime:
 
 
 def fallback_literal(fallback: datetime | None) -> Column:
+    """The fallback event time as a timestamp literal (default: the job's start time)."""
     moment = fallback or job_start()
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
@@ -41,6 +42,7 @@ def timed_lines(lines: DataFrame, fallback: datetime | None = None) -> DataFrame
 
 
 def assign_event_time(spark: SparkSession, tables_dir: str, fallback: datetime | None = None) -> DataFrame:
+    """Every till line's event time and whether the fallback was used: ``file_name, line_no, event_time, fallback``."""
     return timed_lines(spread(read_table(spark, tables_dir, "sales_tsv")), fallback).select(
         "file_name", "line_no", "event_time", "fallback"
     )

@@ -92,16 +92,19 @@ def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every till line split at tabs by position: field count, id, name, last field and integer quantity."""
     return delimited_fields(read_table(spark, tables_dir, "sales_tsv"), "\t")
 
 
 def filter_top_sellers(spark: SparkSession, tables_dir: str, threshold: int = retail.TOP_THRESHOLD) -> DataFrame:
+    """Counted till lines with quantity at least ``threshold`` (default 90)."""
     return retail.top_sellers(_till(spark, tables_dir), threshold).select(
         "file_name", "line_no", "product_id", "product_name"
     )
 
 
 def split_sales_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted till lines tagged ``top`` (quantity >= 90) or ``poor`` (< 5), with their line keys."""
     return retail.tag_tiers(_till(spark, tables_dir)).select("file_name", "line_no", "tier", "product_name")
 
 
@@ -115,6 +118,7 @@ def top_and_poor_sellers(spark: SparkSession, tables_dir: str, output: str | Non
 
 
 def semi_join_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-seller till lines whose product id is on the offers list, each line once."""
     offers = read_table(spark, tables_dir, "offers_tsv")
     return retail.on_offer(retail.top_sellers(_till(spark, tables_dir)), offers).select(
         "file_name", "line_no", "product_id", "product_name"
@@ -143,10 +147,12 @@ def poor_sellers_on_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offers_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per offer type: offer lines and distinct product ids."""
     return retail.offers_per_type(read_table(spark, tables_dir, "offers_tsv"))
 
 
 def top_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product id: how many till lines reached quantity 90 and their total quantity."""
     top = retail.top_sellers(_till(spark, tables_dir))
     return top.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("top_lines"), F.sum("quantity").alias("top_quantity")

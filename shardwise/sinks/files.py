@@ -35,6 +35,7 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
@@ -70,6 +71,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """CSV shards written by :func:`write_csv`, read with a declared schema; empty text stays empty, not null."""
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 

@@ -20,6 +20,7 @@ from shardwise.streaming.runner import (
     complete_table_writer,
     read_batch_folders,
     read_complete_table,
+    start_query,
     stream_paths,
     stream_table,
 )
@@ -122,6 +123,7 @@ def _utc_publish_time(df: DataFrame) -> Column:
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message table read as a stream of its files."""
     return stream_table(spark, tables_dir, "sale_messages")
 
 
@@ -211,6 +213,7 @@ def window_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_sliding_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct messages per sliding hour, kept complete across micro-batches; the final snapshot read back."""
     (result,), checkpoint = stream_paths(spark, "window-counts", 1)
     complete_table_writer(window_counts_stream(message_stream(spark, tables_dir)), result, checkpoint).awaitTermination()
     return read_complete_table(spark, result)
@@ -232,9 +235,6 @@ def stream_hourly_watermark(spark: SparkSession, tables_dir: str, delay: str = "
     """Closed sliding-hour windows under a watermark, appended to a file table; read back."""
     (result,), checkpoint = stream_paths(spark, "watermark", 1)
     counts = watermarked_window_counts(message_stream(spark, tables_dir), delay)
-    query = (
-        counts.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(result)
-    )
-    query.awaitTermination()
+    writer = counts.writeStream.format("parquet").outputMode("append").option("path", result)
+    start_query(writer, checkpoint).awaitTermination()
     return spark.read.schema("window_start timestamp, window_end timestamp, messages bigint").parquet(result)
