@@ -73,10 +73,21 @@ def stage_verdicts(tagged: DataFrame, name: str) -> DataFrame:
     The clean file, the rejects and the table load all read this copy, with
     the ``valid`` filter pushed into its scan, instead of parsing every line
     again per output; a lost executor re-reads the copy, not the raw input.
+    A valid line keeps only its typed fields and a rejected one only its raw
+    text, so the copy is no larger than the input.
     """
     spark = tagged.sparkSession
     path = fresh_path(spark, f"{name}-verdicts")
-    tagged.write.mode("errorifexists").parquet(path)
+    keys = {"file_name", "line_no", "valid", "reason"}
+    slim = tagged.select(
+        *[
+            F.col(c) if c in keys
+            else F.when(~F.col("valid"), F.col(c)).alias(c) if c == "line"
+            else F.when(F.col("valid"), F.col(c)).alias(c)
+            for c in tagged.columns
+        ]
+    )
+    slim.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
