@@ -33,5 +33,5 @@ def statement_name(line: Column, keyword: str) -> Column:
     the text up to the first ``;`` after the keyword, stripped of white space.
     No ``;``, or a ``;`` right after the keyword, gives null; ``import ;`` gives ''.
     """
-    raw = F.regexp_extract(line, rf"(?s)^{keyword}([^;]+);", 1)
+    raw = F.regexp_extract(line, rf"(?s)^\Q{keyword}\E([^;]+);", 1)
     return F.when(line.startswith(keyword) & (raw != ""), strip_space(raw))
