@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shardwise.functions.events import ntz_as_utc
 from shardwise.operators.relational import keep_rows
 from shardwise.operators.windows import sliding_window
+from shardwise.sources.tables import read_table
 from shardwise.streaming.runner import (
     batch_folder_writer,
     complete_table_writer,
@@ -144,8 +145,6 @@ def run_ingest(stream: DataFrame, records_path: str, rejects_path: str, checkpoi
 
 def message_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected first deliveries per reason: how many, and the first and last publish time."""
-    from shardwise.sources.tables import read_table
-
     parsed = parse_messages(read_table(spark, tables_dir, "sale_messages").dropDuplicates(["message_id"]))
     reasons = keep_rows(parsed.withColumn("reason", reject_reason(parsed)), ~F.col("accepted"), ["reason", "publish_time"])
     return reasons.groupBy("reason").agg(
@@ -170,18 +169,22 @@ def stream_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def units_per_product(records: DataFrame) -> DataFrame:
-    """Running ``product_name, units, messages`` over accepted records.
+    """``product_name, units, messages`` over accepted records, in batch.
 
-    A message's records are first folded per product inside the row (no
-    aggregation), so the streaming aggregation counts each message once per
-    product with a plain count.
+    Records are summed per message and product first, so ``messages`` counts
+    each message once per product.
     """
     per_message = records.groupBy("message_id", "product_name").agg(F.sum("units_sold").alias("units"))
     return per_message.groupBy("product_name").agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("messages"))
 
 
 def units_per_product_stream(parsed: DataFrame) -> DataFrame:
-    """Streaming form of :func:`units_per_product`: one stateful aggregation."""
+    """Streaming form of :func:`units_per_product`, with a single stateful aggregation.
+
+    A message's records are folded per product inside its own row (array
+    functions, no aggregation), so the one streaming aggregation counts each
+    message once per product with a plain count.
+    """
     accepted = keep_rows(parsed, F.col("accepted"), ["message_id", "records"])
     names = F.array_distinct(F.transform("records", lambda r: F.variant_get(r, "$.product_name", "string")))
     per_name = accepted.select("message_id", "records", F.explode(names).alias("product_name"))
