@@ -98,10 +98,17 @@ def write_single_csv(rows: DataFrame, path: str, order_by: list[str]) -> None:
 
 
 def claim_run_folder(spark: SparkSession, root: str, run_stamp: str) -> str:
-    """Create ``root/run_stamp`` for one run, failing when an earlier run already made it."""
+    """Create ``root/run_stamp`` for one run, failing when an earlier run already made it.
+
+    The claim ends with an exclusive create of a ``_RUN`` marker (hidden from
+    Spark readers), so two runs started at once cannot both get the folder.
+    """
     folder = f"{root.rstrip('/')}/{run_stamp}"
     fs, p = hadoop_path(spark, folder)
     if fs.exists(p):
         raise RunFolderExistsError(f"run folder already exists: {folder}")
     fs.mkdirs(p)
+    _, marker = hadoop_path(spark, f"{folder}/_RUN")
+    if not fs.createNewFile(marker):
+        raise RunFolderExistsError(f"another run claimed the folder first: {folder}")
     return folder

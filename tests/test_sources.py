@@ -44,7 +44,7 @@ def test_daily_entry_point_runs_both_branches_under_one_stamp(spark, tables, scr
     counts = {c["dataset"]: c for c in report["counts"]}
     for dataset in ("wine", "sales"):
         assert counts[dataset]["valid_rows"] + counts[dataset]["rejected_rows"] == counts[dataset]["data_lines"]
-    outputs = sorted(os.listdir(f"{scratch_dir}/out/20240105_0200"))
+    outputs = sorted(n for n in os.listdir(f"{scratch_dir}/out/20240105_0200") if not n.startswith(("_", ".")))
     assert outputs == ["error_sales", "error_winery", "raw_sales", "raw_winery"]
     spark.conf.unset("shardwise.jdbc.url")
 
