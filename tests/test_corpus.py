@@ -21,6 +21,7 @@ def test_lines_split_at_line_feeds(spark):
 
 
 def test_import_names(spark):
+    # Made-up source lines, some deliberately malformed, for the test.
     text = "\n".join([
         "import a.b.*;", "  import indented.x;", "import no.semicolon", "import .a.b;", "important;",
         "import static a.B.*;", "import;", "import ;", "import x.y; // trailing", "imports z;",
@@ -36,6 +37,7 @@ def test_prefixes(spark):
 
 
 def test_marker_lines_use_the_last_package_line(spark):
+    # Made-up source files for the test.
     files = _files(spark, [
         "package first.one;\n// TODO FIXME both\npackage second.two;\n// todo lower\n// FIXME\n",
         "// TODO but no package\n",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shardwise.functions.csv import csv_fields
 from shardwise.functions.parse import parse_datetime_ntz, parse_int, parse_number
 
+# Made-up CSV lines, many deliberately malformed, for the tests.
 EDGE_LINES = [
     "", " ", "a,b", '"a,b",c', '"a""b",c', '"a"b,c', 'a"b,c', '"abc', '"ab,c', '"a"b"c,d', "a,", ",",
     '""', '"",x', ' "a",b', '"a" ,b', 'a,"b', '"a"""', '""""', '"a"",b"', "Château,Grüner Veltliner",

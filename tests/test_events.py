@@ -16,6 +16,7 @@ FALLBACK = datetime(2030, 6, 1, 12, 0, 0, tzinfo=timezone.utc)
 
 
 def test_first_time_stamp_only(spark):
+    # Made-up till lines, some with deliberately invalid time stamps, for the test.
     lines = lines_frame(spark, [
         "1\t2024-01-01 00:30:00.000000\tA",
         "1\t2024-13-01 00:30:00.000000\t2024-01-01 05:00:00.000000",

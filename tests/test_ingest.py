@@ -22,6 +22,7 @@ def _wine_verdicts(spark, body):
 
 
 def test_wine_rules(spark):
+    # Made-up catalogue lines, some deliberately broken, for the test.
     verdicts = _wine_verdicts(spark, [
         '1,"Hill, Vale",Red,North,X,90,12.5',
         "2,Hill,Red,North,X,90,",
@@ -62,6 +63,7 @@ def test_header_skipped_per_file_and_rows_conserved(spark):
 
 def test_sales_rules(spark):
     header = "time_stamp,product_name,units_sold,retail_price"
+    # Made-up sales lines, some deliberately broken, for the test.
     body = [
         "2024-01-05 01:02:03.5, Padded Name ,3,2.5",
         "2024-01-05 01:02:03,Name,3,2.5",

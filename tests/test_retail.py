@@ -20,6 +20,7 @@ def test_tier_boundaries_apply_per_line(spark):
 
 
 def test_quantity_is_the_last_field_and_short_rows_are_rejects(spark):
+    # Made-up till lines, some deliberately cut short, for the test.
     rows = ["7\tts\tA\tCat\tS01\t95", "7\tts\tB\tCat\t 91 ", "7\tts", "7\tts\tC\tCat\tx", ""]
     got = {r.product_name: r.quantity for r in _till(spark, rows).collect()}
     assert got == {"A": 95, "B": 91}
@@ -33,6 +34,7 @@ def test_offers_match_exact_text_without_multiplying_rows(spark):
 
 
 def test_revenue_lines_need_exactly_four_numeric_fields(spark):
+    # Made-up sales lines, some deliberately broken, for the test.
     rows = ["2024,Pen,2,1.5", "time_stamp,product_name,units_sold,retail_price", "", "2024,Pen,2,1.5,x", "2024, Pen ,1e1,2"]
     got = {(r.product_name, r.revenue) for r in retail.revenue_lines(lines_frame(spark, rows)).collect()}
     assert got == {("Pen", 3.0), (" Pen ", 20.0)}

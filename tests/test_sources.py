@@ -18,6 +18,7 @@ def _write(folder, name, text):
 
 
 def test_shards_skip_only_their_own_first_line(spark, scratch_dir):
+    # Made-up catalogue shards for the test.
     header = "id,winery,variety,province,country,points,price"
     _write(scratch_dir, "split_1.csv", f"{header}\n1,a,b,c,d,90,1\n\n{header}\n2,a,b,c,d,91,")
     _write(scratch_dir, "split_2.csv", f"{header}\r\n3,a,b,c,d,92,3\r\n")
