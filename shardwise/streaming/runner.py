@@ -87,10 +87,22 @@ def batch_folder_writer(
 def complete_table_writer(
     aggregated: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the complete result of a streaming aggregation: one full snapshot per batch id."""
+    """Keep the complete result of a streaming aggregation: one full snapshot per batch id.
+
+    Readers take the newest completed snapshot. Snapshots this query wrote
+    more than one batch ago are removed as new ones land, so a long-running
+    stream keeps at most two of its own.
+    """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_PREFIX}{batch_id}")
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > 2:
+            old = written.pop(0)
+            fs, folder = hadoop_path(batch.sparkSession, f"{path}/{BATCH_PREFIX}{old}")
+            fs.delete(folder, True)
 
     return _start(aggregated.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
 
