@@ -138,3 +138,16 @@ def test_bounded_dedupe_horizon_keeps_first_deliveries_inside_it(spark, tables,
     got = spark.read.parquet(f"{scratch_dir}/out")
     assert got.groupBy("message_id").count().where("count > 1").count() == 0
     assert got.count() <= spark.read.parquet(f"{tables}/sale_messages.parquet").select("message_id").distinct().count()
+
+
+def test_complete_snapshots_are_pruned_within_a_run(spark, tables, scratch_dir):
+    import os
+
+    schema = _split_source(spark, tables, f"{scratch_dir}/src", parts=4)
+    counts = messages.window_counts_stream(_stream(spark, schema, f"{scratch_dir}/src"))
+    complete_table_writer(counts, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").awaitTermination()
+    snapshots = [n for n in os.listdir(f"{scratch_dir}/out") if n.startswith("batch_id=")]
+    assert len(snapshots) == 2
+    latest = read_complete_table(spark, f"{scratch_dir}/out")
+    assert latest.agg(F.sum("messages")).first()[0] == 2 * spark.read.parquet(
+        f"{tables}/sale_messages.parquet").select("message_id").distinct().count()
