@@ -14,7 +14,8 @@ import math
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,20 +40,28 @@ def _condense(counts: dict, capacity: int) -> int:
 
 
 def _partition_summary(capacity: int, batch_limit: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict = {}
         subtracted = 0
         n = 0
         for batch in batches:
-            n += len(batch)
-            for key, value in batch["item"].value_counts(dropna=False).items():
-                counts[key] = counts.get(key, 0) + int(value)
+            n += batch.num_rows
+            tally = pc.value_counts(batch.column(0))
+            for key, value in zip(tally.field("values").to_pylist(), tally.field("counts").to_pylist()):
+                counts[key] = counts.get(key, 0) + value
             if len(counts) > batch_limit:
                 subtracted += _condense(counts, capacity)
         subtracted += _condense(counts, capacity)
-        rows = [(k, v, 0, 0) for k, v in counts.items()]
-        rows.append((None, 0, subtracted, n))
-        yield pd.DataFrame(rows, columns=["item", "counter", "subtracted", "n"])
+        items = list(counts)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "item": items + [None],
+                "counter": [counts[k] for k in items] + [0],
+                "subtracted": [0] * len(items) + [subtracted],
+                "n": [0] * len(items) + [n],
+            },
+            schema=pa.schema([("item", pa.string()), ("counter", pa.int64()), ("subtracted", pa.int64()), ("n", pa.int64())]),
+        )
 
     return summarise
 
@@ -69,7 +78,7 @@ def heavy_hitters(items: DataFrame, item_col: str, epsilon: float, support: floa
     capacity = math.ceil(1.0 / epsilon)
     summaries = (
         items.select(F.col(item_col).cast("string").alias("item"))
-        .mapInPandas(_partition_summary(capacity, batch_limit=8 * capacity), SUMMARY_SCHEMA)
+        .mapInArrow(_partition_summary(capacity, batch_limit=8 * capacity), SUMMARY_SCHEMA)
         .cache()
     )
     totals = summaries.agg(F.sum("n").alias("n"), F.sum("subtracted").alias("subtracted")).first()

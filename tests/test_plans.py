@@ -7,7 +7,7 @@ import pytest
 from shardwise.plans import corpus, etl, events, retail
 from shardwise.streaming import messages
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
 
 
 def _plan(df) -> str:
