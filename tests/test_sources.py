@@ -65,3 +65,9 @@ def test_numbered_lines_across_splits_match_whole_file_reading(spark, scratch_di
     whole = {(r.file_name, r.line_no): r.line for r in read_text_files(spark, f"{scratch_dir}/big_*.txt").collect()}
     assert split == whole
     assert len(whole) == 3000 + 4
+
+
+def test_single_job_entry_point_stores_parquet(spark, tables, scratch_dir):
+    cli.main(["job", "count_by_key", "--tables", tables, "--output", f"{scratch_dir}/job"])
+    stored = spark.read.parquet(f"{scratch_dir}/job")
+    assert stored.count() > 0
