@@ -78,3 +78,36 @@ def test_file_summaries_give_the_same_uses_and_help(spark, tables):
     help_lines = corpus.help_per_package(corpus.marker_lines_per_file(files))
     a, b = differences([tuple(r) for r in corpus.help_from_summaries(summaries).collect()], [tuple(r) for r in help_lines.collect()])
     assert not a and not b
+
+
+def _python_prefixes(name):
+    if name.startswith(".") or "." not in name:
+        return [name]
+    return [name[:i] for i, ch in enumerate(name) if ch == "."] + [name]
+
+
+def _python_statement(line, keyword):
+    if not line.startswith(keyword):
+        return None
+    end = line.find(";", len(keyword))
+    return line[len(keyword):end].strip() if end > len(keyword) else None
+
+
+def test_prefixes_and_statements_follow_plain_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from shardwise.functions.names import statement_name
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.text(alphabet="ab.; \t*import", max_size=14), min_size=1, max_size=25))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        rows = df.select(
+            "t", package_prefixes(F.col("t")).alias("p"), statement_name(F.col("t"), "import").alias("s")
+        ).collect()
+        for row in rows:
+            assert list(row.p) == _python_prefixes(row.t), row.t
+            assert row.s == _python_statement(row.t, "import"), row.t
+
+    check()

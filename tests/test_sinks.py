@@ -85,3 +85,12 @@ def test_append_creates_then_appends(spark, scratch_dir):
     back = tables.append_table(rows, name, schema, path=f"{scratch_dir}/t")
     assert sorted(map(tuple, back.collect())) == [("a", 1.0), ("a", 1.0), ("b", 2.0), ("b", 2.0)]
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_external_query_source_reads_through_jdbc(spark, scratch_dir):
+    from shardwise.sources.warehouse import read_jdbc_query
+
+    url = f"jdbc:derby:{scratch_dir}/qdb;create=true"
+    tables.replace_table(_wines(spark, [1, 2, 3]), url, ingest.WINE_TABLE)
+    got = read_jdbc_query(spark, url, "SELECT id FROM winery_list WHERE id > 1", **tables.jdbc_properties(url))
+    assert sorted(r[0] for r in got.collect()) == [2, 3]
