@@ -35,10 +35,13 @@ def ascii_fold(names: pd.Series) -> pd.Series:
     return names.map(_fold)
 
 
-def csv_safe(text: Column) -> Column:
+def csv_safe(text: Column, extra_triggers: str = "") -> Column:
     """A CSV field: wrapped in quotes, inner quotes doubled, when it holds a comma,
-    a quote, or white space at either end; otherwise verbatim."""
+    a quote, any character of ``extra_triggers`` (a regex class body), or white
+    space at either end; otherwise verbatim."""
     needs_quotes = text.contains(",") | text.contains('"') | text.rlike(rf"^{PY_SPACE}|{PY_SPACE}$")
+    if extra_triggers:
+        needs_quotes = needs_quotes | text.rlike(f"[{extra_triggers}]")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(needs_quotes, quoted).otherwise(text)
 

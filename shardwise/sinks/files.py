@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardwise.functions.text import csv_safe
+
+# The header step runs inside Python workers; ship it by value so executors
+# do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -65,9 +76,49 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
+def csv_lines(rows: DataFrame) -> DataFrame:
+    """Each row rendered as one CSV line, in a column ``value``.
+
+    Text is quoted when it holds a comma, a quote, a line break or white space
+    at either end, with inner quotes doubled; an empty string is written as
+    ``""`` and a null as nothing, so the two stay apart. Zone-less timestamps
+    get six fraction digits; other values use Spark's string form.
+    """
+    rendered = []
+    for name, dtype in rows.dtypes:
+        col = F.col(name)
+        if dtype == "string":
+            text = F.when(col == "", F.lit('""')).otherwise(csv_safe(col, extra_triggers="\r\n"))
+        elif dtype in ("timestamp_ntz", "timestamp"):
+            text = F.date_format(col, CSV_WRITE_OPTIONS["timestampNTZFormat"])
+        else:
+            text = col.cast("string")
+        rendered.append(F.coalesce(text, F.lit("")))
+    return rows.select(F.concat_ws(",", *rendered).alias("value"))
+
+
+def _header_first(header: str):
+    def prepend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        schema = first.schema if first is not None else pa.schema([("value", pa.string())])
+        yield pa.RecordBatch.from_arrays([pa.array([header], type=pa.string())], schema=schema)
+        if first is not None:
+            yield first
+        yield from batches
+
+    return prepend
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Quoted CSV shards, each with a header line; padding, commas and quotes survive a re-read."""
-    rows.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    """CSV shards, each starting with the header line; every value survives a re-read.
+
+    Lines are rendered on the JVM by :func:`csv_lines`; the header is put in
+    front of each partition's Arrow batches (no per-row Python) and every
+    partition is written as one text shard.
+    """
+    header = ",".join(rows.columns)
+    shards = csv_lines(rows).mapInArrow(_header_first(header), "value string")
+    shards.write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -31,9 +31,13 @@ def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     back = files.read_csv(spark, f"{scratch_dir}/c", WINE_SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
     parts = [p for p in os.listdir(f"{scratch_dir}/c") if p.startswith("part-")]
+    text = ""
     for part in parts:
         with open(f"{scratch_dir}/c/{part}", encoding="utf-8") as handle:
             assert handle.readline().strip() == ",".join(ingest.WINE_COLUMNS)
+            text += handle.read()
+    assert '1,"Hill, Vale","Say ""hi""","  padded  ","",90,0.0' in text.splitlines()
+    assert "2,Château,Grüner,x,y,88,1.23456785E7" in text.splitlines()
 
 
 def test_single_file(spark, scratch_dir):
