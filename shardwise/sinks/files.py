@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardwise.functions.text import csv_safe
 
-# The header step runs inside Python workers; ship it by value so executors
-# do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -97,27 +89,19 @@ def csv_lines(rows: DataFrame) -> DataFrame:
     return rows.select(F.concat_ws(",", *rendered).alias("value"))
 
 
-def _header_first(header: str):
-    def prepend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        schema = first.schema if first is not None else pa.schema([("value", pa.string())])
-        yield pa.RecordBatch.from_arrays([pa.array([header], type=pa.string())], schema=schema)
-        if first is not None:
-            yield first
-        yield from batches
-
-    return prepend
-
-
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV shards, each starting with the header line; every value survives a re-read.
 
-    Lines are rendered on the JVM by :func:`csv_lines`; the header is put in
-    front of each partition's Arrow batches (no per-row Python) and every
-    partition is written as one text shard.
+    Lines are rendered on the JVM by :func:`csv_lines`. The first row of each
+    partition (the one whose ``monotonically_increasing_id`` has a zero row
+    part) carries the header line in front of it, so every shard the text
+    writer produces starts with the header, without a shuffle or Python.
     """
     header = ",".join(rows.columns)
-    shards = csv_lines(rows).mapInArrow(_header_first(header), "value string")
+    first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    shards = csv_lines(rows).select(
+        F.when(first_in_partition, F.concat(F.lit(header + "\n"), F.col("value"))).otherwise(F.col("value")).alias("value")
+    )
     shards.write.mode(mode).option("lineSep", "\n").text(path)
 
 
