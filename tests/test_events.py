@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -57,8 +58,12 @@ def test_hourly_sales_matches_brute_force(spark, tables, scratch_dir):
     times = [r.event_time for r in events.timed_lines(spark.read.parquet(f"{tables}/sales_tsv.parquet"), FALLBACK).collect()]
     assert got == dict(_brute_force_windows(times))
     assert sum(got.values()) == 2 * len(times)
-    written = spark.read.text(f"{scratch_dir}/out").count()
-    assert written == len(got)
+    written = [r.value for r in spark.read.text(f"{scratch_dir}/out").collect()]
+    assert len(written) == len(got)
+    label = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z,\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z,\d+")
+    assert all(label.fullmatch(line) for line in written)
+    first = min(got)
+    assert f"{first:%Y-%m-%dT%H:%M:%S}Z,{first + timedelta(hours=1):%Y-%m-%dT%H:%M:%S}Z,{got[first]}" in written
 
 
 def test_distinct_estimate_within_five_percent(spark, tables):
