@@ -64,3 +64,29 @@ def test_data_lines_keep_blank_and_repeated_header_lines(spark, tables):
     kept = data_lines(lines)
     assert kept.count() == lines.where("line_no > 1").count()
     assert kept.where(F.trim("line") == "").count() == lines.where("line_no > 1 and trim(line) = ''").count()
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tables):
+    from datetime import datetime, timezone
+
+    from shardwise.plans import events
+
+    fallback = datetime(2030, 1, 1, tzinfo=timezone.utc)
+
+    def results():
+        return (
+            sorted(map(tuple, etl.valid_sales_rows(spark, tables).collect())),
+            sorted(map(tuple, events.sliding_window_count(spark, tables).collect())),
+            sorted(map(tuple, events.assign_event_time(spark, tables, fallback).collect())),
+            sorted(map(tuple, etl.weekly_product_revenue(spark, tables).collect())),
+        )
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = results()
+        spark.conf.set("spark.sql.session.timeZone", "America/Lima")
+        in_lima = results()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_utc == in_lima
