@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 # information separators, NEL, NBSP and the Unicode space separators.
 PY_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
-INT_TEXT = rf"^{PY_SPACE}*[+-]?[0-9]+{PY_SPACE}*$"
-NUMBER_TEXT = (
-    rf"^{PY_SPACE}*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    rf"|(?i:nan|inf|infinity)){PY_SPACE}*$"
-)
+INT_TEXT = rf"^{PY_SPACE}*[+-]?[0-9]+{PY_SPACE}*\z"
+DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_TEXT = rf"^{PY_SPACE}*[+-]?{DECIMAL}{PY_SPACE}*\z"
+NUMBER_TEXT = rf"^{PY_SPACE}*[+-]?(?:{DECIMAL}|(?i:nan|inf|infinity)){PY_SPACE}*\z"
 # Y-M-D H:M:S.F with one to six fraction digits; month, day and time parts may be unpadded.
-DATETIME_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,6})$"
+DATETIME_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,6})\z"
 
 
 def strip_space(col: Column) -> Column:
@@ -44,6 +43,11 @@ def parse_int(col: Column) -> Column:
     return F.when(is_int_text(col), strip_space(col).try_cast("bigint"))
 
 
+def parse_decimal(col: Column) -> Column:
+    """A decimal or exponent number with an optional sign and surrounding white space, as a double; else null."""
+    return F.when(col.rlike(DECIMAL_TEXT), strip_space(col).try_cast("double"))
+
+
 def parse_number(col: Column) -> Column:
     """A decimal or exponent number, ``nan`` or ``inf`` (any case, optional sign), as a double; else null."""
     text = F.lower(strip_space(col))

@@ -154,5 +154,9 @@ def score_packages(uses: DataFrame, help_rows: DataFrame, broadcast_uses: bool =
 
 
 def first_files(files: DataFrame, n: int) -> DataFrame:
-    """The ``n`` files with the smallest ``file_id``: the same files on every run."""
-    return files.select("file_id", "content").orderBy("file_id").limit(n)
+    """The ``n`` files with the smallest ``file_id``: the same files on every run.
+
+    Only ids are ranked; contents stay with the task that reads them.
+    """
+    first = files.select("file_id").orderBy("file_id").limit(n)
+    return files.select("file_id", "content").join(first, "file_id", "left_semi")

@@ -161,8 +161,7 @@ def _checked_int(col: Column, name: str) -> Column:
 
 def _checked_decimal(col: Column, name: str, type_name: str = "decimal(20,6)") -> Column:
     converted = col.try_cast(type_name)
-    finite = ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
-    return F.when(col.isNull() | ~finite | converted.isNotNull(), converted).otherwise(
+    return F.when(col.isNull() | converted.isNotNull(), converted).otherwise(
         F.raise_error(F.concat(F.lit(f"{name} does not fit {type_name}: "), col.cast("string"))).cast(type_name)
     )
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwise.functions.lines import first_field, split_fields
-from shardwise.functions.parse import parse_number
+from shardwise.functions.parse import parse_decimal
 from shardwise.functions.text import ascii_fold, name_value_line
 from shardwise.operators.relational import keep_rows, top_k
 from shardwise.sources.sharded import counted_sales
@@ -24,27 +24,30 @@ def revenue_lines(lines: DataFrame, exact_fields: bool = True) -> DataFrame:
     headers and blank lines included, is left out as a reject. The product
     name is field 2, verbatim. Revenue is units x price in doubles.
     """
+    kept = ["file_name", "line_no", "product_name", (F.col("units") * F.col("price")).alias("revenue")]
+    return keep_rows(_with_amounts(lines, exact_fields), _has_amounts(), kept)
+
+
+def revenue_rejects(lines: DataFrame, exact_fields: bool = True) -> DataFrame:
+    """The lines :func:`revenue_lines` leaves out, verbatim: ``file_name, line_no, line``."""
+    return keep_rows(_with_amounts(lines, exact_fields), ~_has_amounts(), ["file_name", "line_no", "line"])
+
+
+def _has_amounts() -> Column:
+    return F.col("units").isNotNull() & F.col("price").isNotNull()
+
+
+def _with_amounts(lines: DataFrame, exact_fields: bool) -> DataFrame:
     fields = split_fields(F.col("line"), ",")
     enough = (F.size(fields) == 4) if exact_fields else (F.size(fields) >= 4)
-    parsed = lines.select(
-        "file_name", "line_no",
+    return lines.select(
+        "file_name", "line_no", "line",
         F.when(enough, F.get(fields, 1)).alias("product_name"),
-        F.when(enough, parse_number(F.get(fields, 2))).alias("units"),
-        F.when(enough, parse_number(F.get(fields, 3))).alias("price"),
-    )
-    return keep_rows(
-        parsed,
-        F.col("units").isNotNull() & F.col("price").isNotNull(),
-        ["file_name", "line_no", "product_name", (F.col("units") * F.col("price")).alias("revenue")],
+        F.when(enough, parse_decimal(F.get(fields, 2))).alias("units"),
+        F.when(enough, parse_decimal(F.get(fields, 3))).alias("price"),
     )
 
 
-def revenue_rejects(lines: DataFrame, exact_fields: bool = True) -> DataFrame:
-    """The lines :func:`revenue_lines` leaves out, verbatim, for inspection."""
-    counted = revenue_lines(lines, exact_fields).select("file_name", "line_no")
-    return lines.join(counted, ["file_name", "line_no"], "left_anti")
-
-
 def revenue_per_product(revenue: DataFrame) -> DataFrame:
     """``product_name, revenue``: revenue summed per exact name, with map-side partial sums."""
     return revenue.groupBy("product_name").agg(F.sum("revenue").alias("revenue"))

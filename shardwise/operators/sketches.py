@@ -1,70 +1,12 @@
-"""Bounded-memory summaries: heavy hitters.
-
-Heavy hitters use mergeable Misra-Gries summaries. Each task condenses its
-rows to at most ``capacity`` counters plus the amount it subtracted; the
-summaries are merged by a keyed sum and condensed once more. For any item,
-``true - total_subtracted <= counter <= true``; reporting
-``counter + total_subtracted`` therefore over-estimates by at most
-``total_subtracted <= N / (capacity + 1) <= epsilon x N``.
-"""
+"""Bounded-memory summaries: heavy hitters."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Functions of this module run inside Python workers; ship them by value so
-# executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY_SCHEMA = "item string, counter long, subtracted long, n long"
-
-
-def _condense(counts: dict, capacity: int) -> int:
-    """Keep the ``capacity`` largest counters after subtracting the next largest; return that amount."""
-    if len(counts) <= capacity:
-        return 0
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    for key in [k for k, v in counts.items() if v <= cut]:
-        del counts[key]
-    for key in counts:
-        counts[key] -= cut
-    return cut
-
-
-def _partition_summary(capacity: int, batch_limit: int):
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict = {}
-        subtracted = 0
-        n = 0
-        for batch in batches:
-            n += batch.num_rows
-            tally = pc.value_counts(batch.column(0))
-            for key, value in zip(tally.field("values").to_pylist(), tally.field("counts").to_pylist()):
-                counts[key] = counts.get(key, 0) + value
-            if len(counts) > batch_limit:
-                subtracted += _condense(counts, capacity)
-        subtracted += _condense(counts, capacity)
-        items = list(counts)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "item": items + [None],
-                "counter": [counts[k] for k in items] + [0],
-                "subtracted": [0] * len(items) + [subtracted],
-                "n": [0] * len(items) + [n],
-            },
-            schema=pa.schema([("item", pa.string()), ("counter", pa.int64()), ("subtracted", pa.int64()), ("n", pa.int64())]),
-        )
-
-    return summarise
-
 
 def heavy_hitters(items: DataFrame, item_col: str, epsilon: float, support: float) -> DataFrame:
     """Items whose share of rows may reach ``support``: ``item_col, estimate``.
@@ -72,25 +14,12 @@ def heavy_hitters(items: DataFrame, item_col: str, epsilon: float, support: floa
     Guarantees, with N the row count: every item with at least ``support x N``
     rows is reported; none with fewer than ``(support - epsilon) x N`` is; each
     estimate lies between the true count and the true count + ``epsilon x N``.
-    Memory per task is bounded by the summary capacity ``ceil(1/epsilon)``;
-    the merged summaries hold at most that many counters per task.
+
+    Spark's frequent-items sketch is off by at most 3.5 / (tracked items) of all
+    rows, so it tracks ``4 / epsilon`` of them in every task.
     """
-    capacity = math.ceil(1.0 / epsilon)
-    summaries = (
-        items.select(F.col(item_col).cast("string").alias("item"))
-        .mapInArrow(_partition_summary(capacity, batch_limit=8 * capacity), SUMMARY_SCHEMA)
-        .cache()
-    )
-    totals = summaries.agg(F.sum("n").alias("n"), F.sum("subtracted").alias("subtracted")).first()
-    n = int(totals["n"] or 0)
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("counter").alias("counter"))
-    # The merge condenses once more: subtract the (capacity + 1)-th largest counter.
-    largest = merged.orderBy(F.desc("counter")).limit(capacity + 1).select("counter").collect()
-    merge_cut = int(largest[capacity]["counter"]) if len(largest) > capacity else 0
-    error = int(totals["subtracted"] or 0) + merge_cut
-    estimate = F.col("counter") - F.lit(merge_cut) + F.lit(error)
-    return (
-        merged.where(F.col("counter") > merge_cut)
-        .where(estimate >= F.lit(support * n))
-        .select(F.col("item").alias(item_col), estimate.alias("estimate"))
-    )
+    most = math.ceil(1 / (support - epsilon)) + 1
+    rows = items.select(F.col(item_col).cast("string").alias("item"))
+    summary = rows.agg(F.expr(f"approx_top_k(item, {most}, {math.ceil(4 / epsilon)})").alias("top"), F.count(F.lit(1)).alias("n"))
+    found = summary.select("n", F.inline("top").alias("item", "estimate"))
+    return found.where(F.col("estimate") >= F.col("n") * support).select(F.col("item").alias(item_col), "estimate")

@@ -9,7 +9,7 @@ from shardwise.operators import corpus
 from shardwise.operators.sketches import heavy_hitters
 from shardwise.session import fresh_path
 from shardwise.sinks import files
-from shardwise.sources.tables import read_table, spread
+from shardwise.sources.tables import read_table
 from shardwise.sources.warehouse import CORPUS_QUERY, scan_table_query
 
 HEAVY_HITTER_EPSILON = 0.001
@@ -17,7 +17,7 @@ HEAVY_HITTER_SUPPORT = 0.01
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "java_files"))
+    return read_table(spark, tables_dir, "java_files")
 
 
 def scan_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,8 +76,8 @@ def popular_packages_top(spark: SparkSession, tables_dir: str, k: int = corpus.P
 def popular_packages(spark: SparkSession, tables_dir: str, k: int = 5, output: str | None = None) -> DataFrame:
     """The ``k`` most imported packages and prefixes; written as ``package,uses`` text lines."""
     top = files.materialize(popular_packages_top(spark, tables_dir, k).select("package", "uses", "rank"), "popular")
-    lines = top.orderBy("rank").select(F.concat_ws(",", "package", F.col("uses").cast("string")).alias("line"))
-    files.write_text(lines.coalesce(1), output or fresh_path(spark, "popular-packages"))
+    lines = top.repartition(1).sortWithinPartitions("rank").select(F.concat_ws(",", "package", F.col("uses").cast("string")).alias("line"))
+    files.write_text(lines, output or fresh_path(spark, "popular-packages"))
     return top
 
 

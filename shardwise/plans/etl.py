@@ -19,7 +19,7 @@ from shardwise.operators.relational import top_k
 from shardwise.session import JDBC_URL_CONF, fresh_path
 from shardwise.sinks import files, tables
 from shardwise.sources.sharded import data_lines
-from shardwise.sources.tables import read_table, spread
+from shardwise.sources.tables import read_table
 
 LOG = logging.getLogger(__name__)
 
@@ -41,6 +41,8 @@ def default_jdbc_url(spark: SparkSession, database: str = "catalog") -> str:
     configured = spark.conf.get(JDBC_URL_CONF, None)
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {JDBC_URL_CONF} to a database that the cluster can reach")
     folder = fresh_path(spark, database)
     if folder.startswith("file:"):
         folder = folder[len("file:"):]
@@ -59,12 +61,12 @@ class EtlResult:
 
 def tagged_wine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wine data lines (line 1 of each file skipped) with typed fields, ``valid`` and ``reason``."""
-    return ingest.tag_wine_lines(spread(data_lines(read_table(spark, tables_dir, "wine_csv"))))
+    return ingest.tag_wine_lines(data_lines(read_table(spark, tables_dir, "wine_csv")))
 
 
 def tagged_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales data lines (line 1 of each file skipped) with typed fields, ``valid`` and ``reason``."""
-    return ingest.tag_sales_lines(spread(data_lines(read_table(spark, tables_dir, "sales_csv"))))
+    return ingest.tag_sales_lines(data_lines(read_table(spark, tables_dir, "sales_csv")))
 
 
 def stage_verdicts(tagged: DataFrame, name: str) -> DataFrame:
@@ -176,10 +178,20 @@ def line_counts(tagged: DataFrame, dataset: str, by_file: bool) -> DataFrame:
 def run_combined_etl(
     spark: SparkSession, tables_dir: str, output_root: str, stamp: str, jdbc_url: str | None
 ) -> DataFrame:
-    """Both ETL jobs as independent branches writing into one run-stamped folder; the per-data-set counts."""
+    """Both ETL jobs as independent branches writing into one run-stamped folder; the per-data-set counts.
+
+    One job's failure does not stop the other; the errors are raised together at the end.
+    """
     files.claim_run_folder(spark, output_root, stamp)
-    wine = run_wine_etl(spark, tables_dir, output_root, stamp, jdbc_url, claim=False)
-    sales = run_sales_etl(spark, tables_dir, output_root, stamp, jdbc_url, claim=False)
+    results, errors = [], []
+    for branch in (run_wine_etl, run_sales_etl):
+        try:
+            results.append(branch(spark, tables_dir, output_root, stamp, jdbc_url, claim=False))
+        except Exception as error:
+            errors.append(error)
+    if errors:
+        raise ExceptionGroup(f"{len(errors)} of 2 ETL jobs failed", errors)
+    wine, sales = results
     return line_counts(wine.tagged, "wine", False).unionByName(line_counts(sales.tagged, "sales", False))
 
 
@@ -198,7 +210,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
 
     def per_file(name: str, dataset: str, tag) -> DataFrame:
-        tagged = tag(spread(read_table(spark, tables_dir, name))).select("file_name", "line_no", "valid")
+        tagged = tag(read_table(spark, tables_dir, name)).select("file_name", "line_no", "valid")
         data = F.col("line_no") > 1
         return tagged.groupBy("file_name").agg(
             F.count(F.when(data, 1)).alias("data_lines"),
@@ -254,27 +266,29 @@ def scan_sharded_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales data lines with their CSV field count and first four fields typed, null where they do not convert."""
-    return ingest.typed_sales_fields(spread(data_lines(read_table(spark, tables_dir, "sales_csv"))))
+    return ingest.typed_sales_fields(data_lines(read_table(spark, tables_dir, "sales_csv")))
 
 
 def quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every wine data line with its verdict.
 
-    The run's valid and rejected line counts are collected as observed metrics
-    named ``quarantine_counts`` while the result is computed; Spark reports them
-    to query listeners and in the event log without an extra pass.
+    The verdicts are written once, and the run's valid and rejected line counts,
+    taken on the way, are logged.
     """
-    verdicts = ingest.quarantine(tagged_wine_lines(spark, tables_dir))
-    return verdicts.observe(
-        "quarantine_counts",
+    counts = Observation("quarantine_counts")
+    verdicts = ingest.quarantine(tagged_wine_lines(spark, tables_dir)).observe(
+        counts,
         F.count(F.when(F.col("valid"), 1)).alias("valid_lines"),
         F.count(F.when(~F.col("valid"), 1)).alias("rejected_lines"),
     )
+    written = files.materialize(verdicts, "wine-verdicts")
+    LOG.info("wine lines: %(valid_lines)d valid, %(rejected_lines)d rejected", counts.get)
+    return written
 
 
 def default_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wine price rule per line with at least seven fields: raw text, value (empty is 0) and whether it defaulted."""
-    return ingest.wine_price_defaults(spread(data_lines(read_table(spark, tables_dir, "wine_csv"))))
+    return ingest.wine_price_defaults(data_lines(read_table(spark, tables_dir, "wine_csv")))
 
 
 def conform_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,5 +366,6 @@ def write_run_output(spark: SparkSession, tables_dir: str, stamp: str = "2024010
 def replace_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid wine rows loaded all-or-nothing into the keyed catalogue table; the table read back."""
     url = default_jdbc_url(spark)
-    tables.replace_table(ingest.conform_wines(valid_wine_rows(spark, tables_dir)), url, ingest.WINE_TABLE)
+    conformed = files.materialize(ingest.conform_wines(valid_wine_rows(spark, tables_dir)), "catalogue-rows")
+    tables.replace_table(conformed, url, ingest.WINE_TABLE)
     return tables.read_jdbc_table(spark, url, ingest.WINE_TABLE)

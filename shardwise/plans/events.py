@@ -12,7 +12,7 @@ from shardwise.operators.relational import keep_rows
 from shardwise.operators.windows import window_aggregate, window_counts, window_label_lines
 from shardwise.session import fresh_path
 from shardwise.sinks import files
-from shardwise.sources.tables import read_table, spread
+from shardwise.sources.tables import read_table
 from shardwise.streaming.messages import accepted_records, parse_messages
 
 DISTINCT_SKETCH_LG_K = 14
@@ -43,7 +43,7 @@ def timed_lines(lines: DataFrame, fallback: datetime | None = None) -> DataFrame
 
 def assign_event_time(spark: SparkSession, tables_dir: str, fallback: datetime | None = None) -> DataFrame:
     """Every till line's event time and whether the fallback was used: ``file_name, line_no, event_time, fallback``."""
-    return timed_lines(spread(read_table(spark, tables_dir, "sales_tsv")), fallback).select(
+    return timed_lines(read_table(spark, tables_dir, "sales_tsv"), fallback).select(
         "file_name", "line_no", "event_time", "fallback"
     )
 
@@ -52,14 +52,14 @@ def hourly_sales(
     spark: SparkSession, tables_dir: str, fallback: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Till lines per sliding hour (every line, blank and broken ones included); one text line per window."""
-    timed = timed_lines(spread(read_table(spark, tables_dir, "sales_tsv")), fallback)
+    timed = timed_lines(read_table(spark, tables_dir, "sales_tsv"), fallback)
     counts = files.materialize(window_counts(timed, "event_time", "sales"), "hourly-sales-table")
     files.write_text(window_label_lines(counts, "sales"), output or fresh_path(spark, "hourly-sales"))
     return counts
 
 
 def _timed_till_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = spread(read_table(spark, tables_dir, "sales_tsv"))
+    lines = read_table(spark, tables_dir, "sales_tsv")
     timed = lines.select(
         F.substring_index("line", "\t", 1).alias("product_id"), embedded_event_time(F.col("line")).alias("event_time")
     )
@@ -101,7 +101,7 @@ def sliding_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_message_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and records per sliding hour over accepted message records, each message once."""
-    messages = spread(read_table(spark, tables_dir, "sale_messages")).dropDuplicates(["message_id"])
+    messages = read_table(spark, tables_dir, "sale_messages").dropDuplicates(["message_id"])
     records = accepted_records(parse_messages(messages))
     return window_aggregate(
         records, "publish_time", [F.sum("units_sold").alias("units"), F.count(F.lit(1)).alias("records")]

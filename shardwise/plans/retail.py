@@ -14,7 +14,7 @@ from shardwise.plans.etl import valid_sales_rows
 from shardwise.session import fresh_path, unique_name
 from shardwise.sinks import files, tables
 from shardwise.sources.sharded import delimited_fields
-from shardwise.sources.tables import read_table, spread
+from shardwise.sources.tables import read_table
 
 PUBLISHED_REVENUE_SCHEMA = T.StructType(
     [T.StructField("product_name", T.StringType()), T.StructField("product_revenue", T.DoubleType())]
@@ -22,11 +22,11 @@ PUBLISHED_REVENUE_SCHEMA = T.StructType(
 
 
 def _sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "sales_csv"))
+    return read_table(spark, tables_dir, "sales_csv")
 
 
 def _till(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retail.till_sales(spread(read_table(spark, tables_dir, "sales_tsv")))
+    return retail.till_sales(read_table(spark, tables_dir, "sales_tsv"))
 
 
 def line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,12 +34,16 @@ def line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.revenue_lines(_sales_lines(spark, tables_dir), exact_fields=True)
 
 
-def product_revenue(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+def product_revenue(
+    spark: SparkSession, tables_dir: str, report_path: str | None = None, rejects_path: str | None = None
+) -> DataFrame:
     """Revenue per product over lines with at least four fields; writes ``name,revenue`` lines.
 
-    Rejected lines are left out without failing the job.
+    Rejected lines are set aside verbatim under ``rejects_path``.
     """
-    revenue = retail.revenue_lines(_sales_lines(spark, tables_dir), exact_fields=False)
+    lines = _sales_lines(spark, tables_dir)
+    files.write_text(retail.revenue_rejects(lines, exact_fields=False), rejects_path or fresh_path(spark, "revenue-rejects"))
+    revenue = retail.revenue_lines(lines, exact_fields=False)
     per_product = files.materialize(retail.revenue_per_product(revenue), "product-revenue-table")
     files.write_text(retail.revenue_report_lines(per_product), report_path or fresh_path(spark, "product-revenue"))
     return per_product
@@ -48,8 +52,8 @@ def product_revenue(spark: SparkSession, tables_dir: str, report_path: str | Non
 def top_products(spark: SparkSession, tables_dir: str, k: int = 10, report_path: str | None = None) -> DataFrame:
     """The ``k`` products with most revenue, ranked; the ranked list is written as text lines."""
     ranked = files.materialize(retail.top_products(line_revenue(spark, tables_dir), k), "top-products-table")
-    report = ranked.orderBy("rank").select(name_value_line(F.col("product_name"), F.col("revenue")).alias("line"))
-    files.write_text(report.coalesce(1), report_path or fresh_path(spark, "top-products"))
+    report = ranked.repartition(1).sortWithinPartitions("rank").select(name_value_line(F.col("product_name"), F.col("revenue")).alias("line"))
+    files.write_text(report, report_path or fresh_path(spark, "top-products"))
     return ranked.select("product_name", "revenue", "rank")
 
 
@@ -113,7 +117,7 @@ def top_and_poor_sellers(spark: SparkSession, tables_dir: str, output: str | Non
     tiers = retail.tag_tiers(_till(spark, tables_dir)).select("tier", "product_name")
     path = output or fresh_path(spark, "tiers")
     tiers.write.mode("errorifexists").partitionBy("tier").option("lineSep", "\n").text(path)
-    written = spark.read.option("lineSep", "\n").text(path)
+    written = spark.read.schema("value string, tier string").option("lineSep", "\n").text(path)
     return written.select(F.col("tier").cast("string").alias("tier"), F.col("value").alias("product_name"))
 
 

@@ -93,7 +93,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV shards, each starting with the header line; every value survives a re-read.
 
     Lines are rendered on the JVM by :func:`csv_lines`. The first row of each
-    partition (the one whose ``monotonically_increasing_id`` has a zero row
+    partition, which makes one file whatever the session says (the one whose ``monotonically_increasing_id`` has a zero row
     part) carries the header line in front of it, so every shard the text
     writer produces starts with the header, without a shuffle or Python.
     """
@@ -102,7 +102,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     shards = csv_lines(rows).select(
         F.when(first_in_partition, F.concat(F.lit(header + "\n"), F.col("value"))).otherwise(F.col("value")).alias("value")
     )
-    shards.write.mode(mode).option("lineSep", "\n").text(path)
+    shards.write.mode(mode).option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -119,7 +119,7 @@ def write_single_csv(rows: DataFrame, path: str, order_by: list[str]) -> None:
     """
     spark = rows.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    rows.orderBy(*order_by).coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(staging)
+    rows.repartition(1).sortWithinPartitions(*order_by).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(staging)
     fs, staging_path = hadoop_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:

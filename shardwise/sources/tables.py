@@ -13,22 +13,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``<root>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(root, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores over all of them.
-
-    Small inputs (one file of one row group) arrive as a single partition, which
-    would run CPU-heavy parsing in one task. Large inputs already have many
-    splits and are returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def register_tables(spark: SparkSession, root: str, names: list[str]) -> None:
-    """Register each table as a temporary view under its own name, for SQL access."""
-    for name in names:
-        read_table(spark, root, name).createOrReplaceTempView(name)

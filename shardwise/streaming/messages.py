@@ -44,9 +44,20 @@ def _valid_record(record: Column) -> Column:
     )
 
 
+def json_value(text: Column) -> Column:
+    """The one JSON value that a text holds, white space around it allowed; null for anything else.
+
+    The parser stops after the first value. Text after it breaks either an array
+    or an object around the whole.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone & named, F.try_parse_json(text))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``records`` (``array<variant>``) and ``accepted``; ``publish_time`` as UTC ``timestamp``."""
-    value = F.try_parse_json(F.col("payload"))
+    value = json_value(F.col("payload"))
     kind = _variant_type(value)
     records = (
         F.when(kind.startswith("OBJECT"), F.array(value))
@@ -64,7 +75,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def reject_reason(parsed: DataFrame) -> Column:
     """Why a parsed message is rejected (null when accepted): the first failing rule."""
-    value = F.try_parse_json(F.col("payload"))
+    value = json_value(F.col("payload"))
     kind = _variant_type(value)
 
     def any_record(test) -> Column:

@@ -12,6 +12,7 @@ from shardwise.sinks.files import hadoop_path
 from shardwise.sources.tables import table_path
 
 BATCH_PREFIX = "batch_id="
+STATE_PARTITIONS = 32
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,24 +39,23 @@ def stream_paths(spark: SparkSession, name: str, outputs: int) -> tuple[list[str
     return [f"{base}/out{i}" for i in range(outputs)], f"{base}/checkpoint"
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query; its state is spread over ``state_partitions`` partitions (default: the cluster's cores).
+def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Start a query; its state is spread over ``state_partitions`` partitions (default 32; set more for a large stream).
 
     A streaming query fixes its shuffle partition count when it first starts
     and keeps it in its checkpoint, so restarts reuse it whatever the session
     says; the session setting is only borrowed for the first start.
     """
     spark = SparkSession.getActiveSession()
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def start_query(writer, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
+def start_query(writer, checkpoint: str, trigger: dict | None = None, state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Start any configured stream writer with a checkpoint (default trigger: everything available now)."""
     return _start(writer, checkpoint, trigger, state_partitions)
 
