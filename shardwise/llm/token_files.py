@@ -79,7 +79,7 @@ class WordIds(dict):
     call. The first ``remember`` words stay for later batches.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 500_000):
+    def __init__(self, vocabulary: str, remember: int = 250_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -130,9 +130,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, shard, start = word_ids(vocabulary), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for part in (batch[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
             rows = []
-            for doc_id, encoded in zip(batch["doc_id"], words.encode(batch["text"].tolist())):
+            for doc_id, encoded in zip(part["doc_id"], words.encode(part["text"].tolist())):
                 ids = np.frombuffer(encoded + end, "<u4")
                 rows.append((doc_id, shard, start, len(ids), *pack(ids)))
                 start += len(ids)
