@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,32 +129,45 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, keys: np
     return tables
 
 
-def _flat(batch: pd.DataFrame, column: str) -> np.ndarray:
-    return np.concatenate(batch[column].to_list())
+def _flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return batch.column(column).flatten().to_numpy()
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+
+def _starts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word's contexts start in the flat columns, and the word of each context."""
+    sizes = np.diff(batch.column("contexts").offsets.to_numpy())
+    return np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
 
 
 def _sweep(totals: Totals, settings: Settings, sweep: int):
-    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes = batch["contexts"].map(len).to_numpy()
-            starts, of_word = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(batch)), sizes)
+    new_root = (settings.root_strength + settings.root_discount * totals.roots[-1]) / (totals.n_words + 1)
+    new_table = settings.strength + settings.discount * totals.tables[-1]
+    all_customers = settings.root_strength + totals.tables[-1].sum()
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            starts, of_word = _starts(batch)
             contexts, counts = _flat(batch, "contexts"), _flat(batch, "counts").astype(float)
             tables = _flat(batch, "tables").reshape(-1, settings.draws)[:, -1].astype(float)
-            words = batch["word"].to_numpy().view(np.uint64)
-            new_root = (settings.root_strength + settings.root_discount * totals.roots[-1]) / (totals.n_words + 1)
-            new_table = (settings.strength + settings.discount * totals.tables[-1])[contexts]
+            words = batch.column("word").to_numpy().view(np.uint64)
+            places = words[of_word] * ODD + contexts.astype(np.uint64)
+            root_weight = np.full(len(words), new_root)
             drawn, drawn_roots = [], []
             for draw in range(settings.draws):
                 salt = np.uint64(1000 * sweep + draw)
                 customers = np.add.reduceat(tables, starts)
-                roots = seat(customers, np.full(len(batch), new_root), settings.root_discount, mixed(words + salt))
-                shared = (customers - settings.root_discount * roots + new_root) / (settings.root_strength + totals.tables[-1].sum())
-                tables = seat(counts, new_table * shared[of_word], settings.discount, mixed(words[of_word] * ODD + contexts.astype(np.uint64) + salt))
+                roots = seat(customers, root_weight, settings.root_discount, mixed(words + salt))
+                shared = (customers - settings.root_discount * roots + new_root) / all_customers
+                tables = seat(counts, new_table[contexts] * shared[of_word], settings.discount, mixed(places + salt))
                 drawn.append(tables)
-                drawn_roots.append(seat(np.add.reduceat(tables, starts), np.full(len(batch), new_root), settings.root_discount, mixed(words + ODD + salt)))
-            batch["tables"] = np.split(np.stack(drawn, 1).astype(np.int64).ravel(), settings.draws * starts[1:])
-            batch["roots"] = list(np.stack(drawn_roots, 1).astype(np.int64))
-            yield batch
+                drawn_roots.append(seat(np.add.reduceat(tables, starts), root_weight, settings.root_discount, mixed(words + ODD + salt)))
+            tables = _lists(np.stack(drawn, 1).astype(np.int64).ravel(), settings.draws * starts)
+            roots = _lists(np.stack(drawn_roots, 1).astype(np.int64).ravel(), settings.draws * np.arange(len(words)))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("word", "n", "contexts", "counts")), tables, roots], names=batch.schema.names)
 
     return sample
 
@@ -161,16 +175,18 @@ def _sweep(totals: Totals, settings: Settings, sweep: int):
 def seating_totals(words: DataFrame, n_contexts: int, n_words: int, settings: Settings) -> Totals:
     """Totals of all seatings; one row for each context and seating reaches the driver."""
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        customers, tables = np.zeros(n_contexts + 1), np.zeros((settings.draws, n_contexts + 1))
         for batch in batches:
-            contexts, tables = _flat(batch, "contexts"), _flat(batch, "tables").reshape(-1, settings.draws)
-            roots = _flat(batch, "roots").reshape(-1, settings.draws).sum(axis=0)
-            customers = np.bincount(contexts, _flat(batch, "counts"), n_contexts)
-            for draw in range(settings.draws):
-                taken = np.append(np.bincount(contexts, tables[:, draw], n_contexts), roots[draw])
-                yield pd.DataFrame({"draw": draw, "context": np.arange(n_contexts + 1), "customers": np.append(customers, 0), "tables": taken})
-
-    sums = words.mapInPandas(add, "draw int, context int, customers double, tables double")
+            contexts, drawn = _flat(batch, "contexts"), _flat(batch, "tables").reshape(-1, settings.draws)
+            customers += np.bincount(contexts, _flat(batch, "counts"), n_contexts + 1)
+            tables += [np.bincount(contexts, drawn[:, draw], n_contexts + 1) for draw in range(settings.draws)]
+            tables[:, -1] += _flat(batch, "roots").reshape(-1, settings.draws).sum(axis=0)
+        for draw in range(settings.draws):
+            columns = [np.full(n_contexts + 1, draw, np.int32), np.arange(n_contexts + 1, dtype=np.int32), customers, tables[draw]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["draw", "context", "customers", "tables"])
+
+    sums = words.mapInArrow(add, "draw int, context int, customers double, tables double")
     rows = sums.groupBy("draw", "context").agg(F.sum("customers"), F.sum("tables")).toPandas().to_numpy()
     found = np.zeros((2, settings.draws, n_contexts + 1))
     found[:, rows[:, 0].astype(int), rows[:, 1].astype(int)] = rows[:, 2:].T
@@ -193,7 +209,7 @@ def learn(training: DataFrame, settings: Settings = Settings()) -> LanguageModel
     words = materialize(by_word.select("*", one_each.alias("tables"), F.array_repeat(F.lit(1).cast("long"), settings.draws).alias("roots")), "seating")
     totals = seating_totals(words, len(contexts) + 1, n_words, settings)
     for sweep in range(settings.sweeps):
-        words = materialize(words.mapInPandas(_sweep(totals, settings, sweep), SEATING), "seating")
+        words = materialize(words.mapInArrow(_sweep(totals, settings, sweep), SEATING), "seating")
         totals = seating_totals(words, len(contexts) + 1, n_words, settings)
     return LanguageModel(words, contexts, totals, n_tokens, settings)
 
@@ -202,15 +218,14 @@ def _probabilities(model: LanguageModel):
     """Word rows as ``word, n, shared`` (the parent's probability in each seating) and ``own`` (what each context adds)."""
     totals, settings = model.totals, model.settings
 
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes = batch["contexts"].map(len).to_numpy()
-            starts, contexts = np.cumsum(sizes) - sizes, _flat(batch, "contexts")
-            tables = _flat(batch, "tables").reshape(-1, settings.draws)
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            starts, _ = _starts(batch)
+            contexts, tables = _flat(batch, "contexts"), _flat(batch, "tables").reshape(-1, settings.draws)
             shared = totals.parent(np.add.reduceat(tables, starts).T, _flat(batch, "roots").reshape(-1, settings.draws).T, settings)
             own = (_flat(batch, "counts") - settings.discount * tables.mean(axis=1)) / (settings.strength + totals.customers[0][contexts])
-            batch["shared"], batch["own"] = list(shared.T), np.split(own, starts[1:])
-            yield batch[["word", "n", "contexts", "own", "shared"]]
+            columns = [*map(batch.column, ("word", "n", "contexts")), _lists(own, starts), _lists(shared.T.ravel(), settings.draws * np.arange(len(batch)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "contexts", "own", "shared"])
 
     return weigh
 
@@ -231,7 +246,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     back_off = totals.back_off(settings)
     all_tokens = model.n_tokens + totals.n_words + 1
     weighed = materialize(
-        model.words.mapInPandas(_probabilities(model), "word long, n long, contexts array<int>, own array<double>, shared array<double>"), "word-probabilities"
+        model.words.mapInArrow(_probabilities(model), "word long, n long, contexts array<int>, own array<double>, shared array<double>"), "word-probabilities"
     )
     is_common = F.col("n") >= settings.common_share * model.n_tokens
     common = weighed.where(is_common).toPandas().sort_values("word", ignore_index=True)
@@ -239,7 +254,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     table = np.zeros((len(common), len(contexts) + 1))
     if len(common):
         table += np.stack(common["shared"].to_list()) @ back_off / settings.draws
-        table[np.repeat(np.arange(len(common)), common["own"].map(len)), _flat(common, "contexts")] += _flat(common, "own")
+        table[np.repeat(np.arange(len(common)), common["own"].map(len)), np.concatenate(common["contexts"])] += np.concatenate(common["own"])
     shared_data = docs.sparkSession.sparkContext.broadcast((codes, np.log10(table).astype(np.float32), np.log10((counts + 1) / all_tokens)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
