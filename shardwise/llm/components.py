@@ -15,11 +15,11 @@ def _rank(step: int, node: Column) -> Column:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links (a, b)``; the component is its smallest id.
 
-    Each step gives every node the neighbour (or itself) that comes first in an
-    order drawn anew from a hash, and merges nodes that chose the same one. The
-    random order makes the graph shrink by a constant factor however it is
-    shaped, so the steps grow with the logarithm of its size. Links and labels
-    stay in written tables; only their counts reach the driver.
+    Each step gives every node that one of the nodes within two links which comes
+    first in an order drawn anew from a hash, and merges nodes that chose the same
+    one. A star becomes one node at once, and the random order makes any other
+    graph shrink by a constant factor, so the steps grow with the logarithm of its
+    size. Links and labels stay in written tables.
 
     Links with a null end and links from a node to itself are ignored.
     """
@@ -28,13 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     step = 0
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = lambda node: F.struct(F.xxhash64(F.lit(step), node).alias("rank"), node.alias("node"))
-        chosen = materialize(
-            both.groupBy("a")
-            .agg(F.min(_rank(step, F.col("b"))).alias("first"))
-            .select(F.col("a").alias("node"), F.least("first", _rank(step, F.col("a")))["node"].alias("to")),
-            "labels",
-        )
+        near = both.groupBy("a").agg(F.min(_rank(step, F.col("b"))).alias("first"))
+        near = near.select(F.col("a").alias("b"), F.least("first", _rank(step, F.col("a"))).alias("first"))
+        chosen = materialize(both.join(near, "b").groupBy(F.col("a").alias("node")).agg(F.min("first")["node"].alias("to")), "labels")
         if labels is None:
             labels = chosen.select(F.col("node").alias("id"), F.col("to").alias("label"))
         else:

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.llm.components import connected_components
-from shardwise.llm.words import WordHashes, mixed, shingles, words_of
+from shardwise.llm.words import WordHashes, mixed, shingles, text_shingles, words_of
 from shardwise.sinks.files import materialize
 from shardwise.sources.tables import read_table
 
-MARKS = "doc_id long, n_shingles long, set_hash string, bands array<long>, sketch array<long>"
+MARKS = "doc_id long, n_shingles long, set_hash string, bands array<long>, filled int, sketch array<long>"
 
 
 @dataclass(frozen=True)
@@ -25,33 +25,47 @@ class Banding:
     """How sets are sampled and compared.
 
     With 25 bands of 5 samples, two sets of similarity 0.8 share no band once in
-    20,000 pairs. The sketch only spares exact comparisons: at ``sketch_floor``
-    0.6 it lets through all but about one in 10,000 pairs of similarity 0.8.
+    20,000 pairs. The odd sketch only spares exact comparisons: it folds one more
+    sample from each of ``sketch_bins`` parts of the hash range, and lets through
+    what its estimate leaves possible within ``deviations`` standard deviations.
     """
 
     bands: int = 25
     rows: int = 5
-    sketch_bits: int = 512
-    sketch_floor: float = 0.6
+    sketch_bins: int = 512
+    sketch_bits: int = 1024
+    deviations: float = 4.0
 
     @property
     def samples(self) -> int:
         return self.bands * self.rows
 
 
-def odd_sketch(samples: np.ndarray, bits: int) -> np.ndarray:
-    """Parity bitmap of MinHash samples: each sample flips the bit that its place and value name."""
-    places = mixed(samples.astype(np.uint64) + (np.arange(len(samples), dtype=np.uint64) << np.uint64(32)))
-    flips = np.bincount((places % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+def odd_sketch(parts: np.ndarray, banding: Banding) -> tuple[int, np.ndarray]:
+    """Number of samples from sorted hashes and their parity bitmap: the smallest hash of each bin flips the bit that it names."""
+    bins = (parts >> np.uint64(32)) * np.uint64(banding.sketch_bins) >> np.uint64(32)
+    smallest = parts[np.flatnonzero(np.diff(bins, prepend=np.uint64(banding.sketch_bins)))]
+    flips = np.bincount((smallest % np.uint64(banding.sketch_bits)).astype(np.int64), minlength=banding.sketch_bits) & 1
+    return len(smallest), np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
-def sketch_similarity(left: Column, right: Column, banding: Banding) -> Column:
-    """Jaccard similarity estimated from two odd sketches: differing samples flip bits, and matching ones cancel out."""
-    words = banding.sketch_bits // 64
-    differing = sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(1, words)), F.bit_count(left[0].bitwiseXOR(right[0])))
-    open_share = F.greatest(1 - 2 * differing / F.lit(float(banding.sketch_bits)), F.lit(1e-9))
-    return 1 + F.log(open_share) * banding.sketch_bits / (4.0 * banding.samples)
+def may_reach(similarity: float, a: str, b: str, banding: Banding) -> Column:
+    """Whether rows ``a`` and ``b`` (``n_shingles, filled, sketch``) may have the similarity, by their odd sketches.
+
+    Samples that both have cancel out in the exclusive or, so its set bits tell
+    how many differ. Sets of the given similarity share that part of the bins
+    that their union fills; the rest is the spread of samples and of bits.
+    """
+    bits, bins = float(banding.sketch_bits), float(banding.sketch_bins)
+    flipped = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(banding.sketch_bits // 64)), F.lit(0))
+    differing = -F.log(F.greatest(1 - 2 * flipped / bits, F.lit(1e-9))) * bits / 2
+    shared = (F.col(f"{a}.filled") + F.col(f"{b}.filled") - differing) / 2
+    union = (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) / (1 + similarity)
+    filled = bins * (1 - F.exp(-union / bins))
+    expected = 2 * (1 - similarity) * filled
+    by_samples = similarity * (1 - similarity) * filled * (1 - filled / union)
+    by_bits = (bits / 4 * (F.exp(4 * expected / bits) - 1) - expected) / 4
+    return shared >= similarity * filled - banding.deviations * F.sqrt(by_samples + by_bits) - 2
 
 
 def _marks(width: int, banding: Banding):
@@ -62,23 +76,23 @@ def _marks(width: int, banding: Banding):
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for part in (batch[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                parts = np.unique(shingles(hashes.of(words_of(text)), width))
-                if not len(parts):
-                    rows.append((doc_id, 0, None, None, None))
-                    continue
+            samples = np.full((len(part), banding.samples), np.uint32(2**32 - 1))
+            for row, runs in enumerate(text_shingles([hashes.of(words_of(text)) for text in part["text"]], width)):
+                parts = np.unique(runs)
                 short = (parts >> np.uint64(32)).astype(np.uint32)
-                samples = np.full(banding.samples, np.uint32(2**32 - 1))
                 for at in range(0, len(short), 2048):
-                    np.minimum(samples, (short[at : at + 2048] * factors + offsets).min(axis=1), out=samples)
-                bands = band_numbers
-                for column in samples.reshape(banding.bands, banding.rows).T:
-                    bands = mixed(bands * np.uint64(31) + column)
-                sketch = odd_sketch(samples, banding.sketch_bits)
-                rows.append((doc_id, len(parts), xxhash.xxh3_128_hexdigest(parts.tobytes()), bands.view(np.int64), sketch))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_hash", "bands", "sketch"]).astype({"doc_id": "Int64"})
+                    np.minimum(samples[row], (short[at : at + 2048] * factors + offsets).min(axis=1), out=samples[row])
+                empty = not len(parts)
+                rows.append((len(parts), None if empty else xxhash.xxh3_128_hexdigest(parts.tobytes()), *((0, None) if empty else odd_sketch(parts, banding))))
+            bands = np.broadcast_to(band_numbers, (len(part), banding.bands))
+            for column in np.moveaxis(samples.reshape(len(part), banding.bands, banding.rows), 2, 0):
+                bands = mixed(bands * np.uint64(31) + column)
+            marks = pd.DataFrame(rows, columns=["n_shingles", "set_hash", "filled", "sketch"])
+            marks.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
+            marks["bands"] = [band if filled else None for band, filled in zip(bands.view(np.int64), marks["filled"])]
+            yield marks
 
     return mark
 
@@ -128,10 +142,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marks = materialize(texts.mapInPandas(_marks(width, banding), MARKS), "set-marks")
     sets = materialize(marks.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("id")).where("id is not null"), "sets")
-    firsts = marks.join(sets, (marks.set_hash == sets.set_hash) & (marks.doc_id == sets.id)).select("id", "bands", "sketch")
-    rows = firsts.select("id", "sketch", F.explode("bands").alias("band"))
+    firsts = marks.join(sets, (marks.set_hash == sets.set_hash) & (marks.doc_id == sets.id))
+    rows = firsts.select("id", F.explode("bands").alias("band"))
     shared = materialize(rows.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last"), "shared-bands")
-    members = materialize(rows.join(shared.select("band", "pivot"), "band"), "band-members")
+    places = materialize(rows.join(shared.select("band", "pivot"), "band"), "band-members")
+    sketches = firsts.join(places.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "filled", "sketch")
+    members = materialize(places.join(sketches, "id"), "band-members")
     candidates = materialize(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -140,8 +156,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
 
     def proposed(pivots: DataFrame, others: DataFrame) -> DataFrame:
         p, o = pivots.alias("p"), others.alias("o")
-        close = sketch_similarity(F.col("p.sketch"), F.col("o.sketch"), banding) >= banding.sketch_floor
-        pairs = p.join(o, (F.col("p.band") == F.col("o.band")) & (F.col("p.label") != F.col("o.label")) & close)
+        pairs = p.join(o, (F.col("p.band") == F.col("o.band")) & (F.col("p.label") != F.col("o.label")) & may_reach(similarity, "p", "o", banding))
         return pairs.select(F.least("p.id", "o.id").alias("a"), F.greatest("p.id", "o.id").alias("b")).distinct()
 
     alone = members.withColumn("label", F.col("id"))
@@ -151,7 +166,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
     while True:
         groups = materialize(connected_components(links), "groups")
         labelled = materialize(
-            members.join(groups, "id", "left").select("band", "id", "sketch", F.coalesce("component", "id").alias("label")), "band-members"
+            members.join(groups, "id", "left").select("band", "id", "n_shingles", "filled", "sketch", F.coalesce("component", "id").alias("label")), "band-members"
         )
         unsettled = materialize(
             labelled.groupBy("band", "label").count()
@@ -162,7 +177,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
         most = unsettled.agg(F.max("outside")).first()[0]
         if most is None:
             break
-        pivots_per_band *= 16
+        pivots_per_band *= 64
         chance = F.ceil(F.col("outside") / F.lit(pivots_per_band))
         open_rows = labelled.join(unsettled, "band")
         pivots = open_rows.where((F.col("label") != F.col("main")) & (F.pmod(F.xxhash64("id", F.lit(pivots_per_band)), chance) == 0))

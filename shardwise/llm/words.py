@@ -53,3 +53,10 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     for at in range(width):
         total = mixed(total * ODD + hashes[at : at + count])
     return total
+
+
+def text_shingles(texts: list[np.ndarray], width: int) -> list[np.ndarray]:
+    """The shingles of each text's word hashes, as ``shingles`` gives them, computed for all texts at once."""
+    ends = np.cumsum([len(text) for text in texts])
+    runs = shingles(np.concatenate(texts), width)
+    return [runs[end - len(text) : end - width + 1] if len(text) >= width else shingles(text, width) for end, text in zip(ends, texts)]
