@@ -79,31 +79,46 @@ class WordIds(dict):
     call. The first ``remember`` words stay for later batches.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 250_000):
+    def __init__(self, vocabulary: str, remember: int = 600_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.remember = remember
-
-    def _learn(self, words: set[bytes]) -> None:
-        if not words:
-            return
+        tokens = self.tokenizer.get_vocab()
+        self.closes_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.closes_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
+
+    def _store(self, words: list[bytes], ids: list[int], cuts: np.ndarray) -> None:
+        codes, cuts = np.array(ids, "<u4").tobytes(), (4 * cuts).tolist()
+        self.update(zip(words, map(codes.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def _learn_letters(self, words: list[bytes]) -> bool:
+        """Learn words of letters alone, which end where a token closes a word; false if any is more than one word to the tokenizer."""
+        encoded = self.tokenizer.encode_batch_fast([b" ".join(words).decode("utf-8")], add_special_tokens=False)[0]
+        ends = np.flatnonzero(self.closes_word[np.array(encoded.ids, np.int64)]) + 1
+        if len(ends) == len(words):
+            self._store(words, encoded.ids, np.concatenate([[0], ends]))
+        return len(ends) == len(words)
+
+    def _learn(self, words: list[bytes]) -> None:
         texts = [word.decode("utf-8") for word in words]
         encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         word_starts = np.cumsum([0] + [len(text) + 1 for text in texts])
         id_starts = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(id_starts, word_starts)).tolist()
-        self.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+        self._store(words, encoded.ids, np.searchsorted(id_starts, word_starts))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null."""
         lines = [text.encode("utf-8").split() if text else [] for text in texts]
-        new = set().union(*lines) - self.keys()
+        new = {word for word in set().union(*lines) if word not in self}
         # A comma or full stop after a letter is always a token of its own.
-        ended = {word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
-        self._learn((new - ended) | ({word[:-1] for word in ended} - self.keys()) | ({b",", b"."} - self.keys()))
+        ended = [word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()]
+        new = new.difference(ended).union(word for word in (b",", b".", *(word[:-1] for word in ended)) if word not in self)
+        letters = [word for word in new if word.decode("utf-8").isalpha()]
+        if self._learn_letters(letters):
+            new.difference_update(letters)
+        self._learn(list(new))
         self.update((word, self[word[:-1]] + self[word[-1:]]) for word in ended)
         found = [b"".join(map(self.__getitem__, line)) for line in lines]
         while len(self) > self.remember:
