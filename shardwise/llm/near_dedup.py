@@ -32,8 +32,8 @@ class Banding:
 
     bands: int = 25
     rows: int = 5
-    sketch_bins: int = 512
-    sketch_bits: int = 1024
+    sketch_bins: int = 2048
+    sketch_bits: int = 1536
     deviations: float = 4.0
 
     @property
