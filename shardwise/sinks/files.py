@@ -92,10 +92,11 @@ def csv_lines(rows: DataFrame) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV shards, each starting with the header line; every value survives a re-read.
 
-    Lines are rendered on the JVM by :func:`csv_lines`. The first row of each
-    partition, which makes one file whatever the session says (the one whose ``monotonically_increasing_id`` has a zero row
-    part) carries the header line in front of it, so every shard the text
-    writer produces starts with the header, without a shuffle or Python.
+    Lines are rendered on the JVM by :func:`csv_lines`. Each partition makes one
+    file, whatever record limit the session sets. Its first row (the one whose
+    ``monotonically_increasing_id`` has a zero row part) carries the header line
+    in front of it, so every shard starts with the header, without a shuffle or
+    Python.
     """
     header = ",".join(rows.columns)
     first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
