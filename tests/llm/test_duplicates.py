@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shardwise.llm.exact_dedup import exact_duplicates
 from shardwise.llm.near_dedup import near_duplicates
-from shardwise.llm.paragraph_dedup import repeated_paragraphs
+from shardwise.llm.paragraph_dedup import repeated_paragraphs, repeated_passages
 from shardwise.llm.substring_dedup import blind_trie_order, repeated_strings
 from tests.llm.frames import documents, near_copies, odd_rows
 
@@ -56,6 +56,29 @@ def test_repeated_passages_stay_in_their_first_place_only(spark):
     assert found == {(2, 0, 1, 1), (2, 2, 1, 1), (3, 0, 2, 1)}
 
 
+def test_passages_repeat_inside_different_paragraphs(spark):
+    rng = random.Random(6)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    rows, expected = [], {}
+    for pair in range(0, 60, 2):
+        shared, before, after = words(50), words(rng.randrange(70)), words(rng.randrange(70))
+        rows.append((pair, " ".join(before + shared + words(40))))
+        rows.append((pair + 1, " ".join(after) + "\n" + "\n".join(shared).upper() + " " + " ".join(words(60))))
+        expected[pair + 1] = (pair, len(after), len(before))
+    clean = [(100, " ".join(words(300))), (101, None), (102, ""), (None, rows[0][1]), (103, "w " * 19), rows[0]]
+    found = repeated_passages(documents(spark, rows + clean)).collect()
+    assert {r.doc_id for r in found} == set(expected)
+    for r in found:
+        first, start, first_start = expected[r.doc_id]
+        assert r.first_doc == first and r.start_word - start == r.first_word - first_start >= 0
+        assert 20 <= r.n_words <= 50 - (r.start_word - start)
+    looped = repeated_passages(documents(spark, [(1, "a b c d e f g " * 30)])).collect()
+    assert looped and all(r.start_word >= r.first_word + 20 for r in looped)
+
+
 def brute_force_strings(rows):
     first, result = {}, []
     for doc_id, text in rows:
@@ -91,6 +114,6 @@ def test_blind_trie_sorts():
     assert [strings[i] for i in blind_trie_order(strings)] == sorted(strings)
 
 
-@pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, repeated_paragraphs, repeated_strings])
+@pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, repeated_paragraphs, repeated_passages, repeated_strings])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []
