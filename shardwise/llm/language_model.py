@@ -1,13 +1,14 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-Every token is drawn in the restaurant of its context: the last very frequent
-word before it in the text (or none so far). All context restaurants share one
+Every token is drawn in the restaurant of its context, the word right before it
+(a text starts after the end of another). All context restaurants share one
 parent, whose own base is uniform over the known words and one unknown. Gibbs
-sweeps seat the tokens of each word at tables, and tables are the parent's
-customers; probabilities are averaged over several seatings.
+sweeps seat the tokens of each pair of words at tables, and tables are the
+parent's customers; probabilities are averaged over several seatings.
 
-A task seats all contexts of its words with the table totals of the sweep
-before, so a sweep is one pass over a table of words that grows with the corpus.
+Pairs, words and contexts are distributed tables, and a sweep joins them: each pair
+is seated with the table totals of the sweep before. A pair that occurs once always
+has one table, so only the others take part.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +27,13 @@ from shardwise.sinks.files import materialize
 from shardwise.sources.tables import read_table
 
 END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
-SEATING = "word long, n long, contexts array<int>, counts array<long>, tables array<long>, roots array<long>"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Discounts and strengths of the restaurants, and the bounds of what every task gets.
+    """Discounts and strengths of the restaurants, and how many seatings are drawn and how often.
 
-    Words with at least ``context_share`` of all training tokens are contexts
-    (256 at most), and those with ``common_share`` (65,536 at most) are scored
-    from a table that every task holds; all others through a join.
+    Without ``contexts`` all tokens sit in one restaurant.
     """
 
     discount: float = 0.8
@@ -45,33 +42,25 @@ class Settings:
     root_strength: float = 1.0
     sweeps: int = 3
     draws: int = 3
-    context_share: float = 1 / 256
-    common_share: float = 1 / 65536
+    contexts: bool = True
 
-
-@dataclass(frozen=True)
-class Totals:
-    """Sums over all restaurants for each seating: customers and tables by context, and those of the parent."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    roots: np.ndarray
-    n_words: int
-
-    def back_off(self, settings: Settings) -> np.ndarray:
-        return (settings.strength + settings.discount * self.tables) / (settings.strength + self.customers)
-
-    def parent(self, tables: np.ndarray, roots: np.ndarray, settings: Settings) -> np.ndarray:
-        """The parent's probability of words with these tables below and at the root; one row for each seating."""
-        new = (settings.root_strength + settings.root_discount * self.roots) / (self.n_words + 1)
-        return (tables - settings.root_discount * roots + new[:, None]) / (settings.root_strength + self.tables.sum(axis=1))[:, None]
+    def each(self, name: str) -> list[str]:
+        """The columns of a value that every seating has."""
+        return [f"{name}_{draw}" for draw in range(self.draws)]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """Tables of the seated ``pairs``, and of ``words`` and ``contexts`` with their weights in each seating.
+
+    ``unknown`` is the parent's probability of an unknown word in each seating.
+    """
+
+    pairs: DataFrame
     words: DataFrame
-    contexts: np.ndarray
-    totals: Totals
+    contexts: DataFrame
+    unknown: list[float]
+    n_words: int
     n_tokens: int
     settings: Settings
 
@@ -83,30 +72,24 @@ def token_stream(texts: list[str | None], hashes: WordHashes) -> tuple[np.ndarra
     return np.concatenate([part for line in lines for part in (line, [END])]).astype(np.uint64), starts
 
 
-def contexts_before(tokens: np.ndarray, starts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """For each token the number (from 1) of the last context word before it in its text; 0 for none."""
-    number = np.searchsorted(contexts, tokens)
-    is_context = np.append(contexts, END)[number] == tokens
-    is_context[number == len(contexts)] = False
-    last = np.maximum.accumulate(np.where(is_context, np.arange(len(tokens)), -1))
-    before = np.append(-1, last[:-1])
-    own_start = np.repeat(starts, np.diff(np.append(starts, len(tokens))))
-    return np.where(before >= own_start, number[before] + 1, 0)
+def contexts_before(tokens: np.ndarray, settings: Settings) -> np.ndarray:
+    """The token before each one; the first of a text follows the end token."""
+    return np.append(END, tokens[:-1]) if settings.contexts else np.zeros(len(tokens), np.uint64)
 
 
-def word_counts(training: DataFrame, contexts: np.ndarray) -> DataFrame:
-    """``word, context, n`` over all training tokens, added up in each task first."""
+def pair_counts(texts: DataFrame, settings: Settings) -> DataFrame:
+    """``context, word, n`` over all tokens of the ``text`` column, added up in each task first."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for part in (batch[at : at + 2500] for batch in batches for at in range(0, len(batch), 2500)):
-            tokens, starts = token_stream(part["text"].tolist(), hashes)
-            context = contexts_before(tokens, starts, contexts)
-            _, first, n = np.unique(mixed(tokens + context.astype(np.uint64) * ODD), return_index=True, return_counts=True)
-            yield pd.DataFrame({"word": tokens[first].view(np.int64), "context": context[first], "n": n})
+            tokens, _ = token_stream(part["text"].tolist(), hashes)
+            context = contexts_before(tokens, settings)
+            _, first, n = np.unique(mixed(tokens + context * ODD), return_index=True, return_counts=True)
+            yield pd.DataFrame({"context": context[first].view(np.int64), "word": tokens[first].view(np.int64), "n": n})
 
-    counts = training.select(F.col("text").cast("string").alias("text")).mapInPandas(count, "word long, context int, n long")
-    return counts.groupBy("word", "context").agg(F.sum("n").alias("n"))
+    counts = texts.select(F.col("text").cast("string").alias("text")).mapInPandas(count, "context long, word long, n long")
+    return counts.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, keys: np.ndarray) -> np.ndarray:
@@ -129,105 +112,91 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, keys: np
     return tables
 
 
-def _flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    return batch.column(column).flatten().to_numpy()
-
-
-def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
-
-
-def _starts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word's contexts start in the flat columns, and the word of each context."""
-    sizes = np.diff(batch.column("contexts").offsets.to_numpy())
-    return np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-
-
-def _sweep(totals: Totals, settings: Settings, sweep: int):
-    new_root = (settings.root_strength + settings.root_discount * totals.roots[-1]) / (totals.n_words + 1)
-    new_table = settings.strength + settings.discount * totals.tables[-1]
-    all_customers = settings.root_strength + totals.tables[-1].sum()
+def _seated(rows: DataFrame, customers: list[str], weights: list[str], tables: list[str], keys: list[str], discount: float, salt: int) -> DataFrame:
+    """``rows`` with new ``tables`` for the customers and new-table weights of each seating; the weights go."""
+    kept = [name for name in rows.columns if name not in (*weights, *tables)]
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            starts, of_word = _starts(batch)
-            contexts, counts = _flat(batch, "contexts"), _flat(batch, "counts").astype(float)
-            tables = _flat(batch, "tables").reshape(-1, settings.draws)[:, -1].astype(float)
-            words = batch.column("word").to_numpy().view(np.uint64)
-            places = words[of_word] * ODD + contexts.astype(np.uint64)
-            root_weight = np.full(len(words), new_root)
-            drawn, drawn_roots = [], []
-            for draw in range(settings.draws):
-                salt = np.uint64(1000 * sweep + draw)
-                customers = np.add.reduceat(tables, starts)
-                roots = seat(customers, root_weight, settings.root_discount, mixed(words + salt))
-                shared = (customers - settings.root_discount * roots + new_root) / all_customers
-                tables = seat(counts, new_table[contexts] * shared[of_word], settings.discount, mixed(places + salt))
-                drawn.append(tables)
-                drawn_roots.append(seat(np.add.reduceat(tables, starts), root_weight, settings.root_discount, mixed(words + ODD + salt)))
-            tables = _lists(np.stack(drawn, 1).astype(np.int64).ravel(), settings.draws * starts)
-            roots = _lists(np.stack(drawn_roots, 1).astype(np.int64).ravel(), settings.draws * np.arange(len(words)))
-            yield pa.RecordBatch.from_arrays([*map(batch.column, ("word", "n", "contexts", "counts")), tables, roots], names=batch.schema.names)
-
-    return sample
-
-
-def seating_totals(words: DataFrame, n_contexts: int, n_words: int, settings: Settings) -> Totals:
-    """Totals of all seatings; one row for each context and seating reaches the driver."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        customers, tables = np.zeros(n_contexts + 1), np.zeros((settings.draws, n_contexts + 1))
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            contexts, drawn = _flat(batch, "contexts"), _flat(batch, "tables").reshape(-1, settings.draws)
-            customers += np.bincount(contexts, _flat(batch, "counts"), n_contexts + 1)
-            tables += [np.bincount(contexts, drawn[:, draw], n_contexts + 1) for draw in range(settings.draws)]
-            tables[:, -1] += _flat(batch, "roots").reshape(-1, settings.draws).sum(axis=0)
-        for draw in range(settings.draws):
-            columns = [np.full(n_contexts + 1, draw, np.int32), np.arange(n_contexts + 1, dtype=np.int32), customers, tables[draw]]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["draw", "context", "customers", "tables"])
-
-    sums = words.mapInArrow(add, "draw int, context int, customers double, tables double")
-    rows = sums.groupBy("draw", "context").agg(F.sum("customers"), F.sum("tables")).toPandas().to_numpy()
-    found = np.zeros((2, settings.draws, n_contexts + 1))
-    found[:, rows[:, 0].astype(int), rows[:, 1].astype(int)] = rows[:, 2:].T
-    return Totals(found[0, :, :-1], found[1, :, :-1], found[1, :, -1], n_words)
+            place = np.zeros(len(batch), np.uint64)
+            for key in keys:
+                place = place * ODD + batch[key].to_numpy(np.int64).view(np.uint64)
+            out = batch[kept].copy()
+            for draw, (n, weight, name) in enumerate(zip(customers, weights, tables)):
+                drawn = seat(batch[n].to_numpy(float), batch[weight].to_numpy(float), discount, mixed(place + np.uint64(1000 * salt + draw)))
+                out[name] = drawn.astype(np.int64)
+            yield out
+
+    types = dict(rows.dtypes)
+    return rows.mapInPandas(sample, ", ".join([f"{name} {types[name]}" for name in kept] + [f"{name} long" for name in tables]))
+
+
+def _with_tables(totals: DataFrame, repeated: DataFrame, key: str, settings: Settings) -> DataFrame:
+    """``totals`` with the tables of all pairs of each ``key``; pairs that occur once have one each."""
+    more = repeated.groupBy(key).agg(*(F.sum(F.col(tables) - 1).alias(tables) for tables in settings.each("tables")))
+    return totals.join(more, key, "left").select(
+        *totals.columns, *((F.col("n_pairs") + F.coalesce(tables, F.lit(0))).alias(tables) for tables in settings.each("tables"))
+    )
 
 
 def learn(training: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Seat all tokens of the ``text`` column; null texts count as empty."""
-    plain = materialize(word_counts(training, np.empty(0, np.uint64)), "word-counts")
-    n_words, n_tokens = plain.agg(F.count("word"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = plain.where((F.col("n") >= settings.context_share * n_tokens) & (F.col("word") != int(END.view(np.int64)))).select("word").toPandas()
-    contexts = np.sort(frequent["word"].to_numpy(np.int64).view(np.uint64))
-    by_word = (
-        word_counts(training, contexts)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("seen"))
-        .select("word", "n", F.col("seen.context").alias("contexts"), F.col("seen.n").alias("counts"))
+    each = settings.each
+    pairs = materialize(pair_counts(training, settings), "word-pairs")
+    sums = [F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_pairs")]
+    word_totals = materialize(pairs.groupBy("word").agg(*sums), "word-totals")
+    context_totals = materialize(pairs.groupBy("context").agg(*sums), "context-totals")
+    n_words, n_tokens = word_totals.agg(F.count("word"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    repeated = pairs.where("n > 1").select("*", *(F.lit(1).cast("long").alias(tables) for tables in each("tables")))
+    roots = [n_words] * settings.draws
+    for sweep in range(settings.sweeps + 1):
+        new_root = [(settings.root_strength + settings.root_discount * root) / (n_words + 1) for root in roots]
+        words = _with_tables(word_totals, repeated, "word", settings).select("*", *(F.lit(new).alias(name) for new, name in zip(new_root, each("new"))))
+        words = materialize(_seated(words, each("tables"), each("new"), each("roots"), ["word"], settings.root_discount, sweep), "word-tables")
+        found = words.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in each("tables") + each("roots"))).first()
+        tables, roots = found[: settings.draws], found[settings.draws :]
+        new_root = [(settings.root_strength + settings.root_discount * root) / (n_words + 1) for root in roots]
+        shared = [
+            ((F.col(t) - settings.root_discount * F.col(r) + new) / (settings.root_strength + total)).alias(name)
+            for t, r, new, total, name in zip(each("tables"), each("roots"), new_root, tables, each("shared"))
+        ]
+        words = words.select("word", F.col("n").alias("n_word"), *shared)
+        contexts = _with_tables(context_totals, repeated, "context", settings).select(
+            "context",
+            F.col("n").alias("n_context"),
+            *((settings.strength + settings.discount * F.col(t)).alias(name) for t, name in zip(each("tables"), each("open"))),
+        )
+        if sweep == settings.sweeps:
+            break
+        weights = [(F.col(opened) * F.col(base)).alias(name) for opened, base, name in zip(each("open"), each("shared"), each("new"))]
+        waiting = repeated.select("context", "word", "n").join(words, "word").join(contexts, "context").select("context", "word", "n", *weights)
+        repeated = materialize(_seated(waiting, ["n"] * settings.draws, each("new"), each("tables"), ["context", "word"], settings.discount, sweep), "seating")
+    once = pairs.where("n = 1").select("*", *(F.lit(1).cast("long").alias(name) for name in each("tables")))
+    unknown = [new / (settings.root_strength + total) for new, total in zip(new_root, tables)]
+    return LanguageModel(once.union(repeated), words, materialize(contexts, "context-tables"), unknown, n_words, n_tokens, settings)
+
+
+def pair_scores(asked: DataFrame, model: LanguageModel) -> DataFrame:
+    """``context, word, n_word, base, score`` for pairs ``context, word``: log10 probabilities of the word without and with its context.
+
+    ``n_word`` is null for a word that was not learned. A context that was not
+    learned leaves the parent's probability.
+    """
+    settings = model.settings
+    each = settings.each
+    mean_tables = sum((F.col(name) for name in each("tables")), F.lit(0)) / settings.draws
+    own = model.pairs.select("context", "word", (F.col("n") - settings.discount * mean_tables).alias("own"))
+    rows = asked.join(own, ["context", "word"], "left").join(model.words, "word", "left").join(model.contexts, "context", "left")
+    passed_on = sum(
+        (
+            F.coalesce(opened, F.lit(settings.strength)) * F.coalesce(shared, F.lit(float(unknown)))
+            for opened, shared, unknown in zip(each("open"), each("shared"), model.unknown)
+        ),
+        F.lit(0.0),
     )
-    one_each = F.array_repeat(F.lit(1).cast("long"), F.size("contexts") * settings.draws)
-    words = materialize(by_word.select("*", one_each.alias("tables"), F.array_repeat(F.lit(1).cast("long"), settings.draws).alias("roots")), "seating")
-    totals = seating_totals(words, len(contexts) + 1, n_words, settings)
-    for sweep in range(settings.sweeps):
-        words = materialize(words.mapInArrow(_sweep(totals, settings, sweep), SEATING), "seating")
-        totals = seating_totals(words, len(contexts) + 1, n_words, settings)
-    return LanguageModel(words, contexts, totals, n_tokens, settings)
-
-
-def _probabilities(model: LanguageModel):
-    """Word rows as ``word, n, shared`` (the parent's probability in each seating) and ``own`` (what each context adds)."""
-    totals, settings = model.totals, model.settings
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            starts, _ = _starts(batch)
-            contexts, tables = _flat(batch, "contexts"), _flat(batch, "tables").reshape(-1, settings.draws)
-            shared = totals.parent(np.add.reduceat(tables, starts).T, _flat(batch, "roots").reshape(-1, settings.draws).T, settings)
-            own = (_flat(batch, "counts") - settings.discount * tables.mean(axis=1)) / (settings.strength + totals.customers[0][contexts])
-            columns = [*map(batch.column, ("word", "n", "contexts")), _lists(own, starts), _lists(shared.T.ravel(), settings.draws * np.arange(len(batch)))]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "contexts", "own", "shared"])
-
-    return weigh
+    probability = (F.coalesce("own", F.lit(0.0)) + passed_on / settings.draws) / (settings.strength + F.coalesce("n_context", F.lit(0)))
+    base = (F.coalesce("n_word", F.lit(0)) + 1) / F.lit(float(model.n_tokens + model.n_words + 1))
+    return rows.select("context", "word", "n_word", F.log10(base).alias("base"), F.log10(probability).alias("score"))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -242,75 +211,36 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored each, and null ids stay null. Other columns are ignored; an empty
     table gives an empty result. With nothing learned, every score is 0.
     """
-    settings, totals, contexts = model.settings, model.totals, model.contexts
-    back_off = totals.back_off(settings)
-    all_tokens = model.n_tokens + totals.n_words + 1
-    weighed = materialize(
-        model.words.mapInArrow(_probabilities(model), "word long, n long, contexts array<int>, own array<double>, shared array<double>"), "word-probabilities"
-    )
-    is_common = F.col("n") >= settings.common_share * model.n_tokens
-    common = weighed.where(is_common).toPandas().sort_values("word", ignore_index=True)
-    codes, counts = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    table = np.zeros((len(common), len(contexts) + 1))
-    if len(common):
-        table += np.stack(common["shared"].to_list()) @ back_off / settings.draws
-        table[np.repeat(np.arange(len(common)), common["own"].map(len)), np.concatenate(common["contexts"])] += np.concatenate(common["own"])
-    shared_data = docs.sparkSession.sparkContext.broadcast((codes, np.log10(table).astype(np.float32), np.log10((counts + 1) / all_tokens)))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, scores, base_scores = shared_data.value
+    settings = model.settings
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for part in (batch[at : at + 1000] for batch in batches for at in range(0, len(batch), 1000)):
+        for part in (batch[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
             tokens, starts = token_stream(part["text"].tolist(), hashes)
-            context, words = contexts_before(tokens, starts, contexts), tokens.view(np.int64)
-            at = np.searchsorted(codes, words)
-            known = np.append(codes, 0)[at] == words
-            known[at == len(codes)] = False
-            sums = np.zeros((2, len(tokens)))
-            sums[0, known], sums[1, known] = scores[at[known], context[known]], base_scores[at[known]]
-            rare = np.cumsum(~known)[starts[1:] - 1] if len(starts) > 1 else []
-            yield pd.DataFrame(
-                {
-                    "row": part["row"].to_numpy(),
-                    "doc_id": part["doc_id"].array,
-                    "n_tokens": np.diff(np.append(starts, len(tokens))),
-                    "n_common": np.add.reduceat(known.astype(np.int64), starts),
-                    "common_base": np.add.reduceat(sums[1], starts),
-                    "common_score": np.add.reduceat(sums[0], starts),
-                    "words": np.split(words[~known], rare),
-                    "contexts": np.split(context[~known], rare),
-                }
-            ).astype({"doc_id": "Int64"})
+            context = contexts_before(tokens, settings)
+            text = np.repeat(np.arange(len(part)), np.diff(np.append(starts, len(tokens))))
+            _, first, times = np.unique(mixed(mixed(tokens + context * ODD) + text.astype(np.uint64)), return_index=True, return_counts=True)
+            rows = part[["row", "doc_id"]].astype({"doc_id": "Int64"}).iloc[text[first]]
+            yield rows.assign(context=context[first].view(np.int64), word=tokens[first].view(np.int64), times=times)
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    columns = "row long, doc_id long, n_tokens long, n_common long, common_base double, common_score double, words array<long>, contexts array<int>"
-    scored = materialize(texts.mapInPandas(score, columns), "common-scores")
-
-    rare = scored.select("row", F.explode(F.arrays_zip("words", "contexts")).alias("token")).select("row", "token.words", F.col("token.contexts").alias("context"))
-    rare = rare.groupBy("row", "words", "context").agg(F.count(F.lit(1)).alias("times"))
-    seen = weighed.where(~is_common).select(F.col("word").alias("words"), "n", F.map_from_arrays("contexts", "own").alias("own"), "shared")
-    unknown = totals.parent(np.zeros((settings.draws, 1)), np.zeros((settings.draws, 1)), settings)[:, 0]
-    weights = F.array(*(F.array(*map(F.lit, draw.tolist())) for draw in back_off))
-    probability = F.coalesce(F.col("own")[F.col("context")], F.lit(0.0)) + sum(
-        (F.coalesce(F.col("shared")[i], F.lit(float(unknown[i]))) * weights[i][F.col("context")] for i in range(settings.draws)), F.lit(0.0)
-    ) / settings.draws
-    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(all_tokens)))
-    sums = rare.join(seen, "words", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("n_rare"),
-        F.sum(F.col("times") * base).alias("rare_base"),
-        F.sum(F.col("times") * F.log10(probability)).alias("rare_score"),
-    )
-
-    def with_rare(common: str, rare: str) -> Column:
-        return F.col(common) + F.coalesce(rare, F.lit(0))
-
-    return scored.join(sums, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        with_rare("n_common", "n_rare").alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        with_rare("common_base", "rare_base").alias("base_score"),
-        with_rare("common_score", "rare_score").alias("score"),
+    tokens = texts.mapInPandas(split, "row long, doc_id long, context long, word long, times long")
+    scores = materialize(pair_scores(pair_counts(docs, settings).select("context", "word"), model), "pair-scores")
+
+    def total(value: Column) -> Column:
+        return F.sum(F.col("times") * value)
+
+    return (
+        tokens.join(scores, ["context", "word"])
+        .groupBy("row", "doc_id")
+        .agg(
+            F.sum("times").alias("n_tokens"),
+            F.coalesce(F.sum(F.when(F.col("n_word") > 0, F.col("times"))), F.lit(0)).alias("n_known"),
+            F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+            total(F.col("base")).alias("base_score"),
+            total(F.col("score")).alias("score"),
+        )
+        .drop("row")
     )
 
 

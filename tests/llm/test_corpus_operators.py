@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shardwise.llm.decontamination import benchmark_leaks
 from shardwise.llm.language import identify_languages, learn_languages
-from shardwise.llm.language_model import Settings, learn, score_texts
+from shardwise.llm.language_model import Settings, learn, pair_scores, score_texts
 from shardwise.llm.license_scan import RULES, SENTENCES, scan_licenses
 from shardwise.llm.mixing import mix_sources
 from shardwise.llm.token_files import encoded_checksums, pack, token_at, unpack
@@ -35,19 +35,33 @@ def test_model_is_a_distribution_and_learns_from_context(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(40)]
     rows = [(i, " ".join(rng.choices(words, range(1, 41), k=50))) for i in range(30)] + [(99, None)]
-    no_contexts = learn(documents(spark, rows), Settings(context_share=2.0, common_share=0.02))
+    no_contexts = learn(documents(spark, rows), Settings(contexts=False))
     scores = {r.doc_id: r for r in score_texts(documents(spark, [(-1, ""), (-2, "new"), *enumerate(words)]), no_contexts).collect()}
     end = 10 ** scores[-1].score
     assert math.isclose(end + sum(10 ** r.score / end for i, r in scores.items() if i != -1), 1, rel_tol=1e-4)
     assert (scores[-2].n_known, scores[-2].n_tokens, scores[0].n_known) == (1, 2, 2)
 
     after = [(i, "a " + " ".join(rng.choices(words[:20], k=9)) + " b " + " ".join(rng.choices(words[20:], k=9))) for i in range(60)]
-    model = learn(documents(spark, after), Settings(context_share=0.045))
+    model = learn(documents(spark, after))
     right, wrong = score_texts(documents(spark, [(1, "a w1 w2 b w30 w31"), (2, "a w30 w31 b w1 w2")]), model).orderBy("doc_id").collect()
     # Ten times as likely where every word follows the context it was learned in.
     assert right.score > wrong.score + 1 and math.isclose(right.base_score, wrong.base_score, abs_tol=1)
 
 
+def test_rare_words_are_contexts_too(spark):
+    rng = random.Random(7)
+    follows = {f"a{i}": f"b{i}" for i in range(300)}
+    rows = [(i, " ".join(f"{a} {follows[a]}" for a in rng.sample(sorted(follows), 60))) for i in range(50)]
+    model = learn(documents(spark, rows))
+    right, wrong = score_texts(documents(spark, [(1, "a1 b1 a2 b2"), (2, "a1 b2 a2 b1")]), model).orderBy("doc_id").collect()
+    assert right.score > wrong.score + 2 and math.isclose(right.base_score, wrong.base_score, abs_tol=1e-9)
+    # After each context, the known words, the end and one unknown word share all probability.
+    contexts = model.contexts.select("context").limit(5).union(spark.createDataFrame([(12345,)], "context long"))
+    asked = contexts.crossJoin(model.words.select("word").union(spark.createDataFrame([(12345,)], "word long")))
+    sums = pair_scores(asked, model).groupBy("context").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("all")).collect()
+    assert len(sums) == 6 and all(math.isclose(r["all"], 1, rel_tol=1e-6) for r in sums)
+
+
 def test_model_of_nothing(spark):
     model = learn(documents(spark, []))
     assert [(r.n_tokens, r.score, r.base_score) for r in score_texts(documents(spark, [(1, "a b"), (2, None)]), model).orderBy("doc_id").collect()] == [(3, 0, 0), (1, 0, 0)]
