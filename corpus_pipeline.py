@@ -27,22 +27,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` in a written table with a unique ``_row``, since ``doc_id`` may be null or repeat."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Texts of numbered documents with the number as their ``doc_id``."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group whose five-word shingles overlap by 0.8 or more."""
-    dropped = materialize(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group whose five-word shingles overlap by 0.8 or more: that with the smallest ``doc_id``."""
+    rows = numbered(docs)
+    groups = near_duplicates(by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = materialize(rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row"), "kept")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = materialize(benchmark_leaks(docs, read_table(spark, tables, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = benchmark_leaks(by_row(rows), read_table(spark, tables, "benchmark"))
+    leaks = materialize(found.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the mix of sources starts them: never, once or twice."""
-    copies = materialize(mix_sources(docs, weights=[3, 1, 2]).where("copies > 0").select("doc_id", "copies"), "mix-copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    rows = numbered(docs)
+    taken = mix_sources(rows, weights=[3, 1, 2], name="_row").where("copies > 0")
+    copies = materialize(taken.select("_row", "copies"), "mix-copies")
+    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
 
 

@@ -88,7 +88,7 @@ def block_schedule(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: list[int], budget: float = 1.5, repeats: float = 2.0, block_words: int = 4096, seed: int = 17
+    docs: DataFrame, weights: list[int], budget: float = 1.5, repeats: float = 2.0, block_words: int = 4096, seed: int = 17, name: str = "doc_id"
 ) -> DataFrame:
     """One row per document with the number of words that the mix takes from it.
 
@@ -105,13 +105,15 @@ def mix_sources(
     cells of the hashed order, so no task holds a whole source.
 
     A null text has size 0 and is never taken; a null source is a source of its
-    own. Rows that repeat a ``doc_id`` count separately. Other columns are
-    ignored, and an empty table gives an empty result. Reruns agree.
+    own. Rows that repeat a ``doc_id`` count separately; to tell them apart, let
+    ``name`` be a column that is returned in place of ``doc_id``. The order always
+    comes from ``doc_id`` and text. Other columns are ignored, and an empty table
+    gives an empty result. Reruns agree.
     """
     place = F.xxhash64(F.lit(seed), "doc_id", F.coalesce("text", F.lit("")))
     sizes = materialize(
         docs.select(
-            "doc_id",
+            F.col(name),
             F.col("source").cast("string").alias("source"),
             F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
             place.alias("place"),
@@ -145,7 +147,7 @@ def mix_sources(
     started = (F.col("size") > 0) & (piece_start == F.col("start")) & (before + F.col("start") < whole_target)
     return (
         pieces.join(block_schedule(targets, block_words), ["source_no", "block"], "left")
-        .groupBy("row", "doc_id", "size", "source_size", "target")
+        .groupBy("row", name, "size", "source_size", "target")
         .agg(
             F.coalesce(F.sum(taken), F.lit(0)).alias("taken"),
             F.count_if(started).alias("copies"),
