@@ -124,3 +124,20 @@ def test_licences_by_the_order_of_their_sentences(spark):
     assert found == {(1, "MIT"): ["mit-grant", "mit-notice", "mit-as-is"], (6, "CC-BY-NC-4.0"): ["cc-by-nc-4-named"]}
     assert {name for _, rule in RULES for name in rule} == set(SENTENCES)
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_grants_alone_tags_and_further_licences(spark):
+    texts = {
+        "MIT": SENTENCES["mit-grant"] + " No warranty is given.",
+        "ISC": SENTENCES["isc-grant"],
+        "BSD-3-Clause": f"{SENTENCES['bsd-grant']} Keep this notice. The name {SENTENCES['bsd-endorse']}",
+        "LGPL-2.1-or-later": "This library is free software; " + SENTENCES["lgpl-2.1-free"],
+        "AGPL-3.0-or-later": "This program is free software: " + SENTENCES["agpl-3-free"],
+        "EPL-2.0": "made available under the terms of the\n * Eclipse Public License v. 2.0 which",
+        "Unlicense": SENTENCES["unlicense-free"],
+        "Apache-2.0": "# SPDX-License-Identifier: apache-2.0\nimport os",
+        "GPL-2.0-or-later": "/* SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0 */",
+    }
+    rows = [*enumerate(texts.values()), (50, "// SPDX-License-Identifier: (MIT OR GPL-2.0) AND Zlib\nMIT or BSD")]
+    found = sorted((r.doc_id, r.license) for r in scan_licenses(documents(spark, rows)).collect())
+    assert found == [*enumerate(texts), (50, "GPL-2.0-only"), (50, "MIT"), (50, "Zlib")]
