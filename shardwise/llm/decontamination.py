@@ -1,4 +1,4 @@
-"""Benchmark decontamination: SimHash windows, Hamming blocks and weighted-shingle similarity, all in DataFrame operations."""
+"""Benchmark decontamination: aligned windows, SimHash distance and weighted-shingle similarity, all in DataFrame operations."""
 
 from __future__ import annotations
 
@@ -37,25 +37,13 @@ def simhash(hashes: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(FINGERPRINT_BITS - 1)), F.lit(0).cast("long"), with_bit)
 
 
-def hamming_blocks(fingerprint: Column, radius: int) -> Column:
-    """The fingerprint cut into ``radius + 1`` blocks; two within ``radius`` bits of each other share one at least."""
-    edges = [FINGERPRINT_BITS * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(
-        *(
-            F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << (high - low)) - 1).alias("bits"))
-            for i, (low, high) in enumerate(zip(edges, edges[1:]))
-        )
-    )
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 20, broadcast_rows: int = 2_000_000) -> DataFrame:
     """``doc_id, item_id, start_word, similarity`` for every document that holds a benchmark item.
 
     A document is compared with an item in windows of the item's length in
     words. Only windows that line up a run of five words with the same run in
     the item are looked at, as others have no shingle in common there. Their
-    SimHash must share one of ``radius + 1`` blocks with the item's and lie
-    within ``radius`` bits; then the exact similarity decides: shared five-word
+    SimHash must lie within ``radius`` bits of the item's; then the exact similarity decides: shared five-word
     shingles, repeats counted, over all of both. The best window of each document
     and item is returned. Letters' case and the kind of white space don't matter.
 
@@ -89,12 +77,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
         "windows",
     )
 
-    def blocks(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("print", simhash(F.col("hashes"))).withColumn("part", F.explode(hamming_blocks(F.col("print"), radius)))
-
-    w = blocks(windows).select("doc_id", "item", "start", "print", "part")
-    i = blocks(items).select("item", F.col("print").alias("item_print"), "part")
-    near = w.join(i, ["item", "part"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius).select("doc_id", "item", "start").distinct()
+    prints = items.select("item", simhash(F.col("hashes")).alias("item_print"))
+    close = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius
+    near = windows.select("doc_id", "item", "start", simhash(F.col("hashes")).alias("print")).join(prints, "item").where(close).select("doc_id", "item", "start").distinct()
 
     counted = windows.join(near, ["doc_id", "item", "start"]).select("doc_id", "item", "start", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
     counted = counted.groupBy("doc_id", "item", "start", "n", "hash").agg(F.count(F.lit(1)).alias("here"))
