@@ -21,8 +21,10 @@ from shardwise.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a language that the labels teach; texts without letters go."""
+    """Documents in a language that the labels teach; texts without letters go. Without labels all documents stay."""
     names, log_probabilities = learn_languages(docs)
+    if not names:
+        return docs
     found = identify_languages(docs, names, log_probabilities)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 

@@ -27,3 +27,8 @@ def test_stages_tell_rows_apart_without_their_ids(spark, scratch_dir):
     mixed = texts_of(corpus_pipeline.mix(spark, documents(spark, rows), scratch_dir))
     given = Counter(rows)
     assert set(mixed) == set(given) and all(given[row] <= n <= 2 * given[row] for row, n in mixed.items())
+
+
+def test_documents_stay_when_no_language_was_learned(spark, scratch_dir):
+    rows = [(1, "some words"), (2, "12 %")]
+    assert texts_of(corpus_pipeline.keep_known_languages(spark, documents(spark, rows), scratch_dir)) == Counter(rows)
