@@ -91,6 +91,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
     return scored.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("best.start")).alias("start_word"), "best.similarity")
 
 
-def benchmark_documents(spark: SparkSession, tables: str) -> DataFrame:
+def benchmark_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds an item of the benchmark, with the item and the place."""
-    return benchmark_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

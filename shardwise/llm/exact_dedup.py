@@ -42,9 +42,9 @@ def exact_duplicates(docs: DataFrame, fingerprint: Callable[[Column], Column] =
     )
 
 
-def document_copies(spark: SparkSession, tables: str) -> DataFrame:
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of exact copies: which document stays, and how many there are."""
-    return exact_duplicates(read_table(spark, tables, "documents"))
+    return exact_duplicates(read_table(spark, tables_dir, "documents"))
 
 
 DOCUMENT_COPIES_SQL = r"""

@@ -125,8 +125,8 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of three quarters of them."""
-    docs = read_table(spark, tables, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     names, log_probabilities = learn_languages(docs.where(~held_out()))
     return identify_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), names, log_probabilities).drop("text")

@@ -244,9 +244,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model of six sevenths of them; ``held_out`` marks the others."""
-    docs = read_table(spark, tables, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scores = score_texts(docs, learn(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

@@ -197,6 +197,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     return texts.where("text is not null").mapInPandas(scan, "doc_id long, license string, n_statements int, sentences array<string>")
 
 
-def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence that a document states."""
-    return scan_licenses(read_table(spark, tables, "documents"))
+    return scan_licenses(read_table(spark, tables_dir, "documents"))

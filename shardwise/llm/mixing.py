@@ -157,6 +157,6 @@ def mix_sources(
     )
 
 
-def document_mix(spark: SparkSession, tables: str) -> DataFrame:
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document; sources weigh 3, 1, 2 in turn."""
-    return mix_sources(read_table(spark, tables, "documents"), weights=[3, 1, 2])
+    return mix_sources(read_table(spark, tables_dir, "documents"), weights=[3, 1, 2])

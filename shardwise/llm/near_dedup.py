@@ -196,6 +196,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
     )
 
 
-def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on runs of four words."""
-    return near_duplicates(read_table(spark, tables, "documents"), width=4)
+    return near_duplicates(read_table(spark, tables_dir, "documents"), width=4)

@@ -120,10 +120,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, sure_words: int = 50
     )
 
 
-def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph of 20 words or more and every passage that repeats an earlier one, with the place that stays.
 
     Rows of passages have no ``paragraph``; those of paragraphs have no ``start_word``.
     """
-    docs = read_table(spark, tables, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)

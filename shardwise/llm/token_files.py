@@ -194,6 +194,6 @@ def encoded_checksums(docs: DataFrame, tokenizer_dir: str | None = None, end_id:
     return token_checksums(token_directory(spark, path))
 
 
-def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place, length and checksum in the corpus's token files."""
-    return encoded_checksums(read_table(spark, tables, "documents"))
+    return encoded_checksums(read_table(spark, tables_dir, "documents"))
