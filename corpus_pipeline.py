@@ -1,6 +1,6 @@
 """A training corpus from raw documents: known languages, one of each near-duplicate group, no benchmark text, mixed sources, token files.
 
-``STAGES`` lists the steps in order. Each takes ``(spark, docs, tables)`` and works
+``STAGES`` lists the steps in order. Each takes ``(spark, docs, tables_dir)`` and works
 on all documents that the one before it kept; all but the last return the columns
 of ``documents``. ``run`` writes every stage's result as Parquet and reads it back
 for the next, so a lost executor never sends the work back to the start.
@@ -20,7 +20,7 @@ from shardwise.sinks.files import materialize
 from shardwise.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labels teach; texts without letters go. Without labels all documents stay."""
     names, log_probabilities = learn_languages(docs)
     if not names:
@@ -39,7 +39,7 @@ def by_row(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("_row").alias("doc_id"), "text")
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles overlap by 0.8 or more: that with the smallest ``doc_id``."""
     rows = numbered(docs)
     groups = near_duplicates(by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
@@ -48,15 +48,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
-def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     rows = numbered(docs)
-    found = benchmark_leaks(by_row(rows), read_table(spark, tables, "benchmark"))
+    found = benchmark_leaks(by_row(rows), read_table(spark, tables_dir, "benchmark"))
     leaks = materialize(found.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
     return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
-def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources starts them: never, once or twice."""
     rows = numbered(docs)
     taken = mix_sources(rows, weights=[3, 1, 2], name="_row").where("copies > 0")
@@ -65,7 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return repeated.select(docs.columns)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token files of the mix; returns each document's place, length and checksum in them."""
     return encoded_checksums(docs)
 
@@ -79,9 +79,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables: str) -> DataFrame:
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the ``documents`` table."""
-    docs = read_table(spark, tables, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables), name.replace(" ", "-"))
+        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
