@@ -160,14 +160,19 @@ def _checked_int(col: Column, name: str) -> Column:
 
 
 def _checked_decimal(col: Column, name: str, type_name: str = "decimal(20,6)") -> Column:
+    """A decimal; ``nan`` and ``inf`` become null, as decimals have neither. A finite value that does not fit fails the job."""
     converted = col.try_cast(type_name)
-    return F.when(col.isNull() | converted.isNotNull(), converted).otherwise(
+    not_finite = F.isnan(col) | (F.abs(col) == float("inf"))
+    return F.when(col.isNull() | not_finite | converted.isNotNull(), converted).otherwise(
         F.raise_error(F.concat(F.lit(f"{name} does not fit {type_name}: "), col.cast("string"))).cast(type_name)
     )
 
 
 def conform_sales(valid: DataFrame) -> DataFrame:
-    """Valid sales rows narrowed to the sales table: date, text (empty as null), int and decimal(20,6)."""
+    """Valid sales rows narrowed to the sales table: date, text (empty as null), int and decimal(20,6).
+
+    A price of ``nan`` or ``inf`` is valid in the export and null in the table.
+    """
     return valid.select(
         F.to_date("time_stamp").alias("sale_date"),
         F.nullif(F.col("product_name"), F.lit("")).alias("product_name"),

@@ -99,6 +99,25 @@ def test_conform_narrows_types_and_fails_out_of_range(spark):
         ingest.conform_sales(too_big).collect()
 
 
+@pytest.mark.parametrize("conform,line", [
+    (ingest.conform_sales, "2024-01-05 01:02:03.5,Name,3,{}"),
+    (ingest.conform_wines, "1,a,b,c,d,90,{}"),
+], ids=["sales", "wines"])
+def test_prices_that_are_not_finite_load_as_null(spark, conform, line):
+    # Made-up lines; nan and inf count as numbers in the export.
+    sales = conform is ingest.conform_sales
+    tag, valid = (ingest.tag_sales_lines, ingest.valid_sales) if sales else (ingest.tag_wine_lines, ingest.valid_wines)
+    price = "retail_price" if sales else "price"
+
+    def loaded(*prices):
+        lines = lines_frame(spark, ["header", *(line.format(p) for p in prices)])
+        return [r[price] for r in conform(valid(tag(data_lines(lines)))).collect()]
+
+    assert loaded("nan", "inf", "-inf", "2.5") == [None, None, None, Decimal("2.500000")]
+    with pytest.raises(PySparkException):
+        loaded("1e300")
+
+
 def test_price_default_only_for_empty_text(spark):
     lines = lines_frame(spark, [WINE_HEADER, "1,a,b,c,d,90,", "2,a,b,c,d,90, ", "3,a,b,c,d,90,x", "4,a,b"])
     got = {r.line_no: (r.price, r.defaulted) for r in ingest.wine_price_defaults(data_lines(lines)).collect()}
