@@ -134,6 +134,17 @@ def help_per_package(marker_rows: DataFrame) -> DataFrame:
     )
 
 
+def package_links(summaries: DataFrame) -> DataFrame:
+    """``source, target``: each pair of a file's package and another package it imports from, once.
+
+    The package of an import is its name up to the last dot, without a leading
+    ``static``. Names without a dot and empty packages give no link.
+    """
+    imported = F.regexp_extract(F.regexp_replace("name", r"(?U)^static\s+", ""), r"(?s)^(.*)\.[^.]*$", 1)
+    named = summaries.select(F.col("package").alias("source"), F.explode("imports").alias("name")).select("source", imported.alias("target"))
+    return keep_rows(named, (F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target"))).distinct()
+
+
 def help_score(help_col: Column, uses_col: Column) -> Column:
     """``ln(help) x ln(uses)`` with natural logarithms."""
     return F.ln(help_col) * F.ln(uses_col)

@@ -57,6 +57,7 @@ def tag_wine_lines(lines: DataFrame) -> DataFrame:
     Valid lines have at least seven CSV fields, an integer id (field 1) and
     points (field 6), and a price (field 7) that is empty or a number. Extra
     fields are ignored. Reasons, in order: ``short``, ``id``, ``points``, ``price``.
+    ``price_given`` tells a price of 0 from an empty one.
     """
     f = F.col("_fields")
     typed = _with_fields(lines).select(
@@ -69,6 +70,7 @@ def tag_wine_lines(lines: DataFrame) -> DataFrame:
         field(f, 5).alias("country"),
         parse_int(field(f, 6)).alias("points"),
         wine_price(field(f, 7)).alias("price"),
+        (field(f, 7) != "").alias("price_given"),
     )
     reason = (
         F.when(F.col("n_fields") < 7, "short")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.operators import corpus
+from shardwise.operators.graph import page_rank
 from shardwise.operators.sketches import heavy_hitters
 from shardwise.session import fresh_path
 from shardwise.sinks import files
@@ -102,6 +103,12 @@ def lookup_join_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.score_packages(corpus.uses_from_summaries(summaries), corpus.help_from_summaries(summaries))
 
 
+def package_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``package, importers, rank``: packages by their place in the import graph, where use by important packages counts for more."""
+    links = files.materialize(corpus.package_links(corpus.file_summaries(_files(spark, tables_dir))), "package-links")
+    return page_rank(links).select(F.col("node").alias("package"), F.col("links_in").alias("importers"), "rank")
+
+
 def packages_needing_help_from(spark: SparkSession, corpus_files: DataFrame, k: int = corpus.POPULAR_K) -> DataFrame:
     """Help scores of the ``k`` most popular packages found in ``corpus_files`` (a ``content`` column).
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwise.functions.lines import split_fields
@@ -19,13 +19,14 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1)
 
 
-def delimited_fields(lines: DataFrame, sep: str = "\t") -> DataFrame:
+def delimited_fields(lines: DataFrame, sep: str = "\t", *more: Column) -> DataFrame:
     """Headerless lines split by position with no quoting.
 
     Adds ``n_fields`` (an empty line has 1), ``product_id`` (field 1),
     ``product_name`` (field 3, null if absent), ``last_field`` verbatim, and
     ``quantity``: the last field as an integer with optional sign and
-    surrounding white space, else null. Text is never trimmed.
+    surrounding white space, else null. Text is never trimmed. ``more`` are
+    further columns taken from the raw line.
     """
     fields = split_fields(F.col("line"), sep)
     return lines.select(
@@ -35,6 +36,7 @@ def delimited_fields(lines: DataFrame, sep: str = "\t") -> DataFrame:
         F.get(fields, 0).alias("product_id"),
         F.get(fields, 2).alias("product_name"),
         F.get(fields, F.size(fields) - 1).alias("last_field"),
+        *more,
     ).withColumn("quantity", parse_int(F.col("last_field")))
 
 
