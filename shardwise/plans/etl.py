@@ -20,6 +20,7 @@ from shardwise.session import JDBC_URL_CONF, fresh_path
 from shardwise.sinks import files, tables
 from shardwise.sources.sharded import data_lines
 from shardwise.sources.tables import read_table
+from shardwise.sources.text import number_text_lines
 
 LOG = logging.getLogger(__name__)
 
@@ -113,44 +114,95 @@ def _run_folder(spark: SparkSession, output_root: str, stamp: str, claim: bool)
     return folder
 
 
-def run_wine_etl(
-    spark: SparkSession,
-    tables_dir: str,
+def load_wine_lines(
+    lines: DataFrame,
     output_root: str,
     stamp: str,
     jdbc_url: str | None,
     before_swap=None,
     claim: bool = True,
+    properties: dict[str, str] | None = None,
 ) -> EtlResult:
     """Validate wine lines, write ``raw_winery`` and ``error_winery`` under ``output_root/stamp``,
     and replace the keyed catalogue table (when ``jdbc_url`` is given).
 
     With ``claim`` the run folder must not exist yet; otherwise the caller has
-    claimed it for several jobs of one run.
+    claimed it for several jobs of one run. ``properties`` go to the database
+    connection: ``user``, ``password``, ``driver`` and whatever else it takes.
     """
-    folder = _run_folder(spark, output_root, stamp, claim)
-    tagged = stage_verdicts(tagged_wine_lines(spark, tables_dir), "wine")
+    folder = _run_folder(lines.sparkSession, output_root, stamp, claim)
+    tagged = stage_verdicts(ingest.tag_wine_lines(data_lines(lines)), "wine")
     n_valid, n_rejected = _write_outputs(tagged, folder, "raw_winery", "error_winery", ingest.WINE_COLUMNS)
     if jdbc_url:
         conformed = ingest.conform_wines(ingest.valid_wines(tagged))
-        tables.replace_table(conformed, jdbc_url, ingest.WINE_TABLE, before_swap=before_swap, expected_rows=n_valid)
+        tables.replace_table(conformed, jdbc_url, ingest.WINE_TABLE, properties, before_swap=before_swap, expected_rows=n_valid)
     return EtlResult(folder, n_valid, n_rejected, tagged)
 
 
-def run_sales_etl(
-    spark: SparkSession, tables_dir: str, output_root: str, stamp: str, jdbc_url: str | None, claim: bool = True
+def run_wine_etl(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str,
+    stamp: str,
+    jdbc_url: str | None,
+    before_swap=None,
+    claim: bool = True,
+) -> EtlResult:
+    """:func:`load_wine_lines` over the wine line table."""
+    return load_wine_lines(read_table(spark, tables_dir, "wine_csv"), output_root, stamp, jdbc_url, before_swap, claim)
+
+
+def load_sales_lines(
+    lines: DataFrame,
+    output_root: str,
+    stamp: str,
+    jdbc_url: str | None,
+    claim: bool = True,
+    properties: dict[str, str] | None = None,
 ) -> EtlResult:
     """Validate sales lines, write ``raw_sales`` and ``error_sales`` under ``output_root/stamp``,
     and replace the sales table (date, text, integer and decimal columns, no key)."""
-    folder = _run_folder(spark, output_root, stamp, claim)
-    tagged = stage_verdicts(tagged_sales_lines(spark, tables_dir), "sales")
+    folder = _run_folder(lines.sparkSession, output_root, stamp, claim)
+    tagged = stage_verdicts(ingest.tag_sales_lines(data_lines(lines)), "sales")
     n_valid, n_rejected = _write_outputs(tagged, folder, "raw_sales", "error_sales", ingest.SALES_COLUMNS)
     if jdbc_url:
         conformed = ingest.conform_sales(ingest.valid_sales(tagged))
-        tables.replace_table(conformed, jdbc_url, ingest.SALES_TABLE, expected_rows=n_valid)
+        tables.replace_table(conformed, jdbc_url, ingest.SALES_TABLE, properties, expected_rows=n_valid)
     return EtlResult(folder, n_valid, n_rejected, tagged)
 
 
+def run_sales_etl(
+    spark: SparkSession, tables_dir: str, output_root: str, stamp: str, jdbc_url: str | None, claim: bool = True
+) -> EtlResult:
+    """:func:`load_sales_lines` over the sales line table."""
+    return load_sales_lines(read_table(spark, tables_dir, "sales_csv"), output_root, stamp, jdbc_url, claim)
+
+
+def load_csv_files(
+    spark: SparkSession,
+    output_root: str,
+    stamp: str,
+    jdbc_url: str,
+    properties: dict[str, str] | None = None,
+    wine_folder: str | None = None,
+    sales_folder: str | None = None,
+) -> list[EtlResult]:
+    """The scheduled production load: CSV shards from folders into the database.
+
+    ``split_*.csv`` in ``wine_folder`` replaces the catalogue table and
+    ``sales_export_*.csv`` in ``sales_folder`` the sales table; either may be left
+    out. Files of any size are read in splits. Valid rows and rejected lines go
+    under one folder named by the run stamp.
+    """
+    files.claim_run_folder(spark, output_root, stamp)
+    results = []
+    for folder, shards, load in ((wine_folder, "split_*.csv", load_wine_lines), (sales_folder, "sales_export_*.csv", load_sales_lines)):
+        if folder:
+            lines = number_text_lines(spark, f"{folder.rstrip('/')}/{shards}")
+            results.append(load(lines, output_root, stamp, jdbc_url, claim=False, properties=properties))
+    return results
+
+
 def wine_catalog_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the wine ETL into a fresh output root; return the valid rows."""
     root = fresh_path(spark, "wine-etl")

@@ -121,17 +121,19 @@ def top_and_poor_sellers(spark: SparkSession, tables_dir: str, output: str | Non
     return written.select(F.col("tier").cast("string").alias("tier"), F.col("value").alias("product_name"))
 
 
-def semi_join_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def semi_join_offers(spark: SparkSession, tables_dir: str, threshold: int = retail.TOP_THRESHOLD) -> DataFrame:
     """Top-seller till lines whose product id is on the offers list, each line once."""
     offers = read_table(spark, tables_dir, "offers_tsv")
-    return retail.on_offer(retail.top_sellers(_till(spark, tables_dir)), offers).select(
+    return retail.on_offer(retail.top_sellers(_till(spark, tables_dir), threshold), offers).select(
         "file_name", "line_no", "product_id", "product_name"
     )
 
 
-def top_sellers_on_offer(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Names of top-selling till lines whose product is on offer; written as text lines."""
-    names = semi_join_offers(spark, tables_dir).select("product_name")
+def top_sellers_on_offer(
+    spark: SparkSession, tables_dir: str, output: str | None = None, threshold: int = retail.TOP_THRESHOLD
+) -> DataFrame:
+    """Names of till lines with quantity at least ``threshold`` whose product is on offer; written as text lines."""
+    names = semi_join_offers(spark, tables_dir, threshold).select("product_name")
     path = output or fresh_path(spark, "top-on-offer")
     files.write_text(names, path, column="product_name")
     return files.read_text(spark, path).withColumnRenamed("line", "product_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -11,13 +12,15 @@ OUTPUT_DIR_CONF = "shardwise.output.dir"
 JDBC_URL_CONF = "shardwise.jdbc.url"
 
 
-def build_session(master: str = "local[*]", app_name: str = "shardwise", **conf: str) -> SparkSession:
-    """A session with adaptive execution on, UTC as the session time zone, and
+def build_session(master: str | None = None, app_name: str = "shardwise", **conf: str) -> SparkSession:
+    """A session on ``master`` (default: what ``spark-submit`` names, else this machine) with adaptive execution on, UTC as the session time zone, and
     RocksDB for streaming state (the message ids kept for deduplication grow
     with the stream and stay off the JVM heap there)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master or "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.master(master or "local[*]")
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -9,6 +9,8 @@ Spark's VARIANT type, which keeps each value's JSON type, so ``"3"``, ``3.0``,
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from shardwise.sources.tables import read_table
 from shardwise.streaming.runner import (
     batch_folder_writer,
     complete_table_writer,
+    last_committed_batch,
     read_batch_folders,
     read_complete_table,
     start_query,
@@ -154,6 +157,32 @@ def run_ingest(stream: DataFrame, records_path: str, rejects_path: str, checkpoi
     return batch_folder_writer(parsed, outputs, checkpoint, trigger)
 
 
+@dataclass
+class CatchUp:
+    """What one scheduled run took up: messages by verdict, and rows added to and now in the records table."""
+
+    accepted: int
+    rejected: int
+    records_added: int
+    records_total: int
+
+
+def catch_up(spark: SparkSession, inbox: str, records_path: str, rejects_path: str, progress: str) -> CatchUp:
+    """Take up all message files that arrived in the ``inbox`` folder since the last run, then stop.
+
+    ``progress`` keeps which files and message ids have been seen, so runs follow on
+    from each other wherever they start; a run that was stopped half way is finished
+    by the next. A run without new files adds nothing.
+    """
+    done = last_committed_batch(spark, progress)
+    stream = spark.readStream.schema(spark.read.parquet(inbox).schema).parquet(inbox)
+    run_ingest(stream, records_path, rejects_path, progress).awaitTermination()
+    added = read_batch_folders(spark, records_path, RECORD_SCHEMA, after=done)
+    accepted, records_added = added.agg(F.count_distinct("message_id"), F.count(F.lit(1))).first()
+    rejected = read_batch_folders(spark, rejects_path, REJECT_SCHEMA, after=done).count()
+    return CatchUp(accepted, rejected, records_added, read_batch_folders(spark, records_path, RECORD_SCHEMA).count())
+
+
 def message_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected first deliveries per reason: how many, and the first and last publish time."""
     parsed = parse_messages(read_table(spark, tables_dir, "sale_messages").dropDuplicates(["message_id"]))

@@ -12,7 +12,6 @@ from shardwise.sinks.files import hadoop_path
 from shardwise.sources.tables import table_path
 
 BATCH_PREFIX = "batch_id="
-STATE_PARTITIONS = 32
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,8 +38,8 @@ def stream_paths(spark: SparkSession, name: str, outputs: int) -> tuple[list[str
     return [f"{base}/out{i}" for i in range(outputs)], f"{base}/checkpoint"
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
-    """Start a query; its state is spread over ``state_partitions`` partitions (default 32; set more for a large stream).
+def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; its state is spread over ``state_partitions`` partitions (default: one for each core of the cluster).
 
     A streaming query fixes its shuffle partition count when it first starts
     and keeps it in its checkpoint, so restarts reuse it whatever the session
@@ -48,14 +47,14 @@ def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int
     """
     spark = SparkSession.getActiveSession()
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
     try:
         return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def start_query(writer, checkpoint: str, trigger: dict | None = None, state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+def start_query(writer, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start any configured stream writer with a checkpoint (default trigger: everything available now)."""
     return _start(writer, checkpoint, trigger, state_partitions)
 
@@ -119,15 +118,22 @@ def _batch_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def read_batch_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Everything appended by :func:`batch_folder_writer` under ``path``."""
-    folders = _batch_folders(spark, path)
+def read_batch_folders(spark: SparkSession, path: str, schema: str, after: int = -1) -> DataFrame:
+    """What :func:`batch_folder_writer` appended under ``path``, in batches after the given id (default: all)."""
+    folders = [(batch_id, folder) for batch_id, folder in _batch_folders(spark, path) if batch_id > after]
     if not folders:
         return spark.createDataFrame([], schema)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     return spark.read.schema(schema).parquet(*[f for _, f in folders]).select(*columns)
 
 
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The id of the last batch that a query with this checkpoint has finished; -1 before the first."""
+    fs, commits = hadoop_path(spark, f"{checkpoint}/commits")
+    names = [status.getPath().getName() for status in fs.listStatus(commits)] if fs.exists(commits) else []
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
 def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete snapshot written by :func:`complete_table_writer`."""
     folders = _batch_folders(spark, path)
