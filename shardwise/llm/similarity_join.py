@@ -9,9 +9,9 @@ signature, so similar sets always share one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -103,7 +103,7 @@ def set_signatures(shingles: np.ndarray, percent: int, how: Partitioning = Parti
     return np.concatenate(found) if found else shingles[:0]
 
 
-def _shingle_sets(texts: pd.Series, width: int, hashes: WordHashes) -> list[np.ndarray]:
+def _shingle_sets(texts: Iterable[str | None], width: int, hashes: WordHashes) -> list[np.ndarray]:
     return [np.unique(runs) for runs in text_shingles([hashes.of(words_of(text)) for text in texts], width)]
 
 
@@ -135,15 +135,36 @@ def _shared(found: np.ndarray):
     return shared
 
 
-def _content(width: int):
-    def content(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _wanted(width: int, found: np.ndarray | None):
+    """The texts of documents that the bitmap of ids lets through, with the hash of their shingle sets."""
+
+    def wanted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            if found is not None:
+                batch = batch[passes(batch["doc_id"].to_numpy(np.int64).view(np.uint64), found)]
+            if len(batch):
+                yield batch.assign(set_hash=[xxhash.xxh3_128_digest(one.tobytes()) for one in _shingle_sets(batch["text"], width, hashes)])
+
+    return wanted
+
+
+def _compare(width: int, percent: int):
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
+
+        @lru_cache(maxsize=64)
+        def shingles(text: str) -> np.ndarray:
+            return _shingle_sets([text], width, hashes)[0]
+
         for batch in batches:
-            sets = _shingle_sets(batch["text"], width, hashes)
-            own = [xxhash.xxh3_128_digest(one.tobytes()) == bytes(expected) for one, expected in zip(sets, batch["set_hash"])]
-            yield pd.DataFrame({"node": batch["node"], "shingles": [one.view(np.int64) for one in sets]})[own]
+            linked = []
+            for one, other in zip(map(shingles, batch["text_a"]), map(shingles, batch["text_b"])):
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(100 * both >= percent * (len(one) + len(other) - both))
+            yield batch.loc[linked, ["a", "b"]]
 
-    return content
+    return compare
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: Partitioning = Partitioning()) -> DataFrame:
@@ -168,8 +189,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
     sets = materialize(named.groupBy("set_hash").agg(first, F.max("n_shingles").alias("size")).select("set_hash", "first.*", "size"), "sets")
 
     signed = named.select("node", F.explode("signatures").alias("signature"))
-    twice = signed.groupBy("signature").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one < other")
-    twice = materialize(twice.select("signature"), "shared-signatures")
+    twice = materialize(signed.groupBy("signature").count().where("count > 1").select("signature"), "shared-signatures")
     found = key_filter(twice, "signature")
     if found is None:
         signed = signed.join(twice, "signature", "left_semi")
@@ -185,14 +205,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
     # Sets that share one signature mostly share many: one bucket of the same members is enough.
     buckets = buckets.groupBy("pivot", "last", "members", "all0", "all1").agg(F.min("signature").alias("signature"))
     members = materialize(members.join(buckets.select("signature", "pivot"), "signature"), "signature-members")
-    wanted = sets.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "node", "set_hash")
-    content = materialize(texts.join(wanted, "doc_id").mapInPandas(_content(width), "node long, shingles array<long>").dropDuplicates(["node"]), "set-content")
+    wanted = materialize(sets.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "node", "set_hash"), "compared-sets")
+    own = texts.where("doc_id is not null").mapInPandas(_wanted(width, key_filter(wanted, "doc_id")), "doc_id long, text string, set_hash binary")
+    content = materialize(own.join(wanted, ["doc_id", "set_hash"]).dropDuplicates(["doc_id", "set_hash"]).select("node", "text"), "compared-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        a, b = (content.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")) for end in "ab")
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        union = F.size("of_a") + F.size("of_b") - both
-        return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * union).select("a", "b")
+        a, b = (content.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")) for end in "ab")
+        return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInPandas(_compare(width, percent), "a long, b long")
 
     def alike(one: str, other: str):
         return 100 * F.least(one, other) >= percent * F.greatest(one, other)
