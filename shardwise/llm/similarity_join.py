@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwise.llm.components import connected_components
@@ -27,6 +27,9 @@ from shardwise.sinks.files import materialize
 from shardwise.sources.tables import read_table
 
 
+PARITY_BITS = 1024
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """How sets are cut into signatures.
@@ -107,6 +110,18 @@ def _shingle_sets(texts: Iterable[str | None], width: int, hashes: WordHashes) -
     return [np.unique(runs) for runs in text_shingles([hashes.of(words_of(text)) for text in texts], width)]
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit. Two sets differ in at least as many shingles as their bitmaps in bits."""
+    flips = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(one: str, other: str, percent: int) -> Column:
+    """False for rows (``size, parity``) whose sets surely differ too much; true for all similar ones."""
+    bits = sum((F.bit_count(F.col(f"{one}.parity")[i].bitwiseXOR(F.col(f"{other}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return bits * (100 + percent) <= (F.col(f"{one}.size") + F.col(f"{other}.size")) * (100 - percent)
+
+
 def _mark(width: int, percent: int, how: Partitioning):
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -117,6 +132,7 @@ def _mark(width: int, percent: int, how: Partitioning):
                     "doc_id": part["doc_id"].astype("Int64").array,
                     "n_shingles": [len(one) for one in sets],
                     "set_hash": [xxhash.xxh3_128_digest(one.tobytes()) if len(one) else None for one in sets],
+                    "parity": [parity_bits(one) for one in sets],
                     "signatures": [set_signatures(one, percent, how).view(np.int64) if len(one) else None for one in sets],
                 }
             )
@@ -172,7 +188,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
 
     Two documents are linked when 100 times the intersection of their shingle sets is
     at least ``percent`` times the union. Equal sets stand behind one of them. Sets
-    that share a signature are compared whole: first each with one set of those that
+    that share a signature are compared whole, unless their parity bitmaps rule the
+    pair out: first each with one set of those that
     share it, then, where that leaves sets apart, the ones outside the largest
     component with all others, a few at a time while components still grow.
 
@@ -182,7 +199,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
     component and link nothing. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, n_shingles long, set_hash binary, signatures array<long>"
+    schema = "doc_id long, n_shingles long, set_hash binary, parity array<long>, signatures array<long>"
     marks = materialize(texts.mapInPandas(_mark(width, percent, how), schema).withColumn("node", F.monotonically_increasing_id()), "set-signatures")
     named = marks.where("doc_id is not null and n_shingles > 0")
     first = F.min(F.struct("doc_id", "node")).alias("first")
@@ -205,9 +222,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
     # Sets that share one signature mostly share many: one bucket of the same members is enough.
     buckets = buckets.groupBy("pivot", "last", "members", "all0", "all1").agg(F.min("signature").alias("signature"))
     members = materialize(members.join(buckets.select("signature", "pivot"), "signature"), "signature-members")
-    wanted = materialize(sets.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "node", "set_hash"), "compared-sets")
+    wanted = materialize(sets.join(members.select("node").distinct(), "node", "left_semi").join(marks.select("node", "parity"), "node"), "compared-sets")
     own = texts.where("doc_id is not null").mapInPandas(_wanted(width, key_filter(wanted, "doc_id")), "doc_id long, text string, set_hash binary")
-    content = materialize(own.join(wanted, ["doc_id", "set_hash"]).dropDuplicates(["doc_id", "set_hash"]).select("node", "text"), "compared-texts")
+    content = materialize(own.join(wanted.select("doc_id", "set_hash", "node"), ["doc_id", "set_hash"]).dropDuplicates(["doc_id", "set_hash"]).select("node", "text"), "compared-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         a, b = (content.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")) for end in "ab")
@@ -217,7 +234,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
         return 100 * F.least(one, other) >= percent * F.greatest(one, other)
 
     firsts = members.where("node <> pivot.node").where(alike("size", "pivot.size"))
-    tried = materialize(firsts.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    firsts = firsts.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
+    p, o = wanted.alias("p"), wanted.alias("o")
+    firsts = firsts.join(p, F.col("a") == F.col("p.node")).join(o, (F.col("b") == F.col("o.node")) & may_be_similar("p", "o", percent))
+    tried = materialize(firsts.select("a", "b"), "pairs")
     links = materialize(linked(tried), "links")
     pivots, complete = 1, False
     while True:
@@ -232,13 +252,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
         most = apart.agg(F.max("outside")).first()[0]
         if most is None:
             break
-        pivots *= 8
+        pivots *= 64
         complete = pivots >= most
-        around = labelled.join(apart, "signature")
+        around = materialize(labelled.join(apart, "signature").join(wanted.select("node", "parity"), "node"), "open-members")
         one_in = F.ceil(F.col("outside") / F.lit(pivots))
         chosen = around.where((F.col("label") != F.col("main")) & (F.pmod(F.xxhash64("node", F.lit(pivots)), one_in) == 0))
         p, o = chosen.alias("p"), around.alias("o")
-        pairs = p.join(o, (F.col("p.signature") == F.col("o.signature")) & (F.col("p.label") != F.col("o.label")) & alike("p.size", "o.size"))
+        pairs = p.join(o, (F.col("p.signature") == F.col("o.signature")) & (F.col("p.label") != F.col("o.label")) & alike("p.size", "o.size") & may_be_similar("p", "o", percent))
         pairs = pairs.select(F.least("p.node", "o.node").alias("a"), F.greatest("p.node", "o.node").alias("b")).distinct()
         fresh = materialize(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = tried.union(fresh)

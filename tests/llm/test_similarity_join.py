@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shardwise.llm.shared_keys import key_filter, passes
-from shardwise.llm.similarity_join import set_signatures, similar_documents
+from shardwise.llm.similarity_join import parity_bits, set_signatures, similar_documents
 from tests.llm.frames import documents, near_copies, odd_rows
 
 
@@ -64,6 +64,15 @@ def test_components_are_those_of_all_similar_pairs(spark):
     assert [row[2] for row in found if row[0] is None] == [None]
 
 
+def test_parity_bits_never_exceed_the_differences():
+    rng = np.random.default_rng(2)
+    for size in (5, 200, 3000):
+        base = rng.integers(0, 2**64, 2 * size, np.uint64)
+        for apart in (0, 1, size // 3, size):
+            bits = np.bitwise_count((parity_bits(base[:size]) ^ parity_bits(base[apart : size + apart])).view(np.uint64)).sum()
+            assert bits <= 2 * apart and (bits or not apart)
+
+
 def test_repeated_ids_and_empty_tables(spark):
     texts = near_copies(groups=3, copies=1)
     rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (3, texts[1]), (3, texts[2])]
