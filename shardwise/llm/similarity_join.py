@@ -252,7 +252,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
         most = apart.agg(F.max("outside")).first()[0]
         if most is None:
             break
-        pivots *= 64
+        pivots *= 8 if pivots == 1 else 512  # a few join large families; then hardly any pairs are left to compare
         complete = pivots >= most
         around = materialize(labelled.join(apart, "signature").join(wanted.select("node", "parity"), "node"), "open-members")
         one_in = F.ceil(F.col("outside") / F.lit(pivots))
