@@ -171,3 +171,17 @@ def first_files(files: DataFrame, n: int) -> DataFrame:
     """
     first = files.select("file_id").orderBy("file_id").limit(n)
     return files.select("file_id", "content").join(first, "file_id", "left_semi")
+
+
+def word_places(files: DataFrame) -> DataFrame:
+    """Each word of each file: ``word, file_id, occurrences, first_line``.
+
+    A word is a longest run of Unicode letters, decimal digits and underscores in a
+    line, compared exactly. Occurrences are counted in each task before the shuffle.
+    """
+    words = F.regexp_extract_all("line", F.lit(r"[\p{L}\p{Nd}_]+"), F.lit(0))
+    # Spark would guard a plain explode with a filter that searches every line a second time.
+    found = source_lines(files).select("file_id", "line_no", F.explode_outer(words).alias("word")).where("word is not null")
+    return found.groupBy("word", "file_id").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("line_no").cast("bigint").alias("first_line")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwise.functions.csv import csv_fields, field
-from shardwise.functions.parse import parse_datetime_ntz, parse_int, parse_number
+from shardwise.functions.parse import PY_SPACE, parse_datetime_ntz, parse_int, parse_number
 from shardwise.operators.relational import keep_rows
 
 WINE_COLUMNS = ("id", "winery", "variety", "province", "country", "points", "price")
@@ -81,21 +81,28 @@ def tag_wine_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def tag_sales_lines(lines: DataFrame) -> DataFrame:
+def tag_sales_lines(lines: DataFrame, lenient: bool = False) -> DataFrame:
     """Sales data lines typed and tagged like :func:`tag_wine_lines`.
 
     Valid lines have at least four CSV fields, a real date-time in field 1
     (``Y-M-D H:M:S.F``, one to six fraction digits), an integer in field 3 and
     a number in field 4 (empty is invalid). Reasons: ``short``,
     ``time_stamp``, ``units_sold``, ``retail_price``.
+
+    With ``lenient``, two more forms with a plain meaning are valid: a date-time
+    without a fraction, and units with a fraction of zeros (``3.0``).
     """
     f = F.col("_fields")
+    time_stamp, units_sold = parse_datetime_ntz(field(f, 1)), parse_int(field(f, 3))
+    if lenient:
+        time_stamp = F.coalesce(time_stamp, parse_datetime_ntz(F.concat(field(f, 1), F.lit(".0"))))
+        units_sold = F.coalesce(units_sold, parse_int(F.regexp_replace(field(f, 3), rf"(?<=[0-9])\.0+(?={PY_SPACE}*\z)", "")))
     typed = _with_fields(lines).select(
         "file_name", "line_no", "line",
         F.size(f).alias("n_fields"),
-        parse_datetime_ntz(field(f, 1)).alias("time_stamp"),
+        time_stamp.alias("time_stamp"),
         field(f, 2).alias("product_name"),
-        parse_int(field(f, 3)).alias("units_sold"),
+        units_sold.alias("units_sold"),
         parse_number(field(f, 4)).alias("retail_price"),
     )
     reason = (

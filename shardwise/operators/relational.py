@@ -82,3 +82,21 @@ def full_order(df: DataFrame, by: str, tie_key: str, position_col: str = "positi
         numbered.join(F.broadcast(offsets), "_part")
         .select((F.col("_offset") + within + 1).alias(position_col), *df.columns)
     )
+
+
+def sums_above(df: DataFrame, value: str, alias: str = "above") -> DataFrame:
+    """For each distinct ``value`` the sum of all larger ones, every row counted: ``value, alias``.
+
+    Each task adds up its own range of values; one total per range, which is all that
+    meets in one place, gives what comes before it. The ranges are checkpointed, so
+    that both passes see the same ones.
+    """
+    checkpoint_root(df.sparkSession)
+    totals = df.groupBy(value).agg(F.sum(value).alias("_total"))
+    ranged = totals.repartitionByRange(F.desc(value)).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sums = ranged.groupBy("_part").agg(F.sum("_total").alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    larger = Window.partitionBy("_part").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum("_total").over(larger), F.lit(0))
+    return ranged.join(F.broadcast(offsets), "_part").select(value, (F.col("_offset") + within).alias(alias))

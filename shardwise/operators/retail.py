@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardwise.functions.lines import first_field, split_fields
 from shardwise.functions.parse import parse_decimal
 from shardwise.functions.text import ascii_fold, name_value_line
-from shardwise.operators.relational import keep_rows, top_k
+from shardwise.operators.relational import keep_rows, sums_above, top_k
 from shardwise.sources.sharded import counted_sales
 
 TOP_THRESHOLD = 90
@@ -58,6 +58,22 @@ def top_products(revenue: DataFrame, k: int = 10) -> DataFrame:
     return top_k(revenue_per_product(revenue), "revenue", k, tie_keys=["product_name"])
 
 
+def revenue_classes(per_product: DataFrame, a_limit: float = 0.8, b_limit: float = 0.95) -> DataFrame:
+    """Products with ``share_before``, the part of all revenue made by products with more of it, and their class.
+
+    ``A`` begins below ``a_limit`` of the revenue, ``B`` below ``b_limit``, and the rest
+    is ``C``. Products with equal revenue share a class. Those without revenue, or with
+    more returned than sold, are ``C`` with a null share and do not count towards the
+    total. ``per_product`` is read several times; pass a written table.
+    """
+    earning = per_product.where("revenue > 0")
+    total = earning.agg(F.sum("revenue")).first()[0]
+    shares = sums_above(earning.select("revenue"), "revenue").select("revenue", (F.col("above") / F.lit(total)).alias("share_before"))
+    share = F.col("share_before")
+    revenue_class = F.when(share < a_limit, "A").when(share < b_limit, "B").otherwise("C")
+    return per_product.join(shares, "revenue", "left").select("product_name", "revenue", "share_before", revenue_class.alias("revenue_class"))
+
+
 def revenue_report_lines(per_product: DataFrame) -> DataFrame:
     """One CSV-safe ``name,amount`` text line per product."""
     return per_product.select(name_value_line(F.col("product_name"), F.col("revenue")).alias("line"))

@@ -49,6 +49,13 @@ def product_revenue(
     return per_product
 
 
+def product_revenue_classes(spark: SparkSession, tables_dir: str, a_limit: float = 0.8, b_limit: float = 0.95) -> DataFrame:
+    """Products in classes A, B and C by their part in total revenue, to decide on stock and shelf space."""
+    revenue = retail.revenue_per_product(retail.revenue_lines(_sales_lines(spark, tables_dir), exact_fields=False))
+    rounded = files.materialize(revenue.select("product_name", F.round("revenue", 2).alias("revenue")), "rounded-revenue")
+    return retail.revenue_classes(rounded, a_limit, b_limit)
+
+
 def top_products(spark: SparkSession, tables_dir: str, k: int = 10, report_path: str | None = None) -> DataFrame:
     """The ``k`` products with most revenue, ranked; the ranked list is written as text lines."""
     ranked = files.materialize(retail.top_products(line_revenue(spark, tables_dir), k), "top-products-table")

@@ -63,6 +63,27 @@ def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(column).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
+def write_text_once(lines: DataFrame, path: str, column: str = "line") -> None:
+    """:func:`write_text`, unless ``path`` exists; a write that was cut short leaves no ``path`` behind."""
+    spark = lines.sparkSession
+    if path_exists(spark, path):
+        return
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    write_text(lines, staging, column)
+    move_new(spark, staging, path)
+
+
+def move_new(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    fs, source = hadoop_path(spark, staged)
+    _, target = hadoop_path(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not move the result to {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under ``path``, split at line feeds only."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

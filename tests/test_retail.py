@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shardwise.operators import retail
 from shardwise.operators.relational import top_k
+from shardwise.plans import retail as retail_plans
 from tests.conftest import lines_frame
 
 
@@ -70,3 +72,20 @@ def test_offers_per_type_counts_lines_and_distinct_products(spark):
     got = {r.offer_type: (r.offers, r.products) for r in retail.offers_per_type(offers).collect()}
     assert got == {"A": (3, 2), "B": (1, 1)}
     assert retail.offer_ids(offers).where(F.col("product_id") == "4").count() == 1
+
+
+def test_revenue_classes_follow_the_share_of_larger_products(spark, tables):
+    def check(rows):
+        total = sum(r.revenue for r in rows if r.revenue > 0)
+        for r in rows:
+            share = sum(other.revenue for other in rows if other.revenue > r.revenue) / total if r.revenue > 0 else None
+            assert r.share_before == (None if share is None else pytest.approx(share))
+            assert r.revenue_class == ("C" if share is None or share >= 0.95 else "B" if share >= 0.8 else "A")
+
+    check(retail_plans.product_revenue_classes(spark, tables).collect())
+    # Made-up products with equal revenue, none and more returns than sales.
+    made = [("a", 50.0), ("b", 30.0), ("c", 8.0), ("d", 8.0), ("e", 4.0), ("f", 0.0), ("g", -3.0)]
+    rows = retail.revenue_classes(spark.createDataFrame(made, "product_name string, revenue double")).collect()
+    check(rows)
+    assert {r.product_name: r.revenue_class for r in rows} == dict(zip("abcdefg", "AABBCCC"))
+    assert not retail.revenue_classes(spark.createDataFrame([], "product_name string, revenue double")).collect()
