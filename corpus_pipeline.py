@@ -20,49 +20,58 @@ from shardwise.sinks.files import materialize
 from shardwise.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the labels teach; texts without letters go. Without labels all documents stay."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, wanted: list[str] | None = None) -> DataFrame:
+    """Documents in one of the ``wanted`` languages, by default all that the labels teach; texts without letters go.
+
+    A document's language is the one with the largest share of its text, whatever
+    its own label says. Without labels all documents stay.
+    """
     names, log_probabilities = learn_languages(docs)
     if not names:
         return docs
-    found = identify_languages(docs, names, log_probabilities)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    found = identify_languages(docs.select("text", F.struct("*").alias("document")), names, log_probabilities)
+    known = F.col("lang_pred") != UNDETERMINED if wanted is None else F.col("lang_pred").isin(wanted)
+    return found.where(known).select("document.*")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` in a written table with a unique ``_row``, since ``doc_id`` may be null or repeat."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """Each ``document`` whole with a unique ``row``, in a written table.
+
+    ``doc_id`` may be null or repeat, and columns of any name may be there.
+    """
+    return materialize(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
 
 
 def by_row(rows: DataFrame) -> DataFrame:
     """Texts of numbered documents with the number as their ``doc_id``."""
-    return rows.select(F.col("_row").alias("doc_id"), "text")
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles overlap by 0.8 or more: that with the smallest ``doc_id``."""
     rows = numbered(docs)
-    groups = near_duplicates(by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = materialize(rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row"), "kept")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = near_duplicates(by_row(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = materialize(rows.select("row", "document.doc_id").join(groups, "row").groupBy("component_id").agg(first).select("first.row"), "kept")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     rows = numbered(docs)
     found = benchmark_leaks(by_row(rows), read_table(spark, tables_dir, "benchmark"))
-    leaks = materialize(found.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
-    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
+    leaks = materialize(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return rows.join(leaks, "row", "left_anti").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources starts them: never, once or twice."""
     rows = numbered(docs)
-    taken = mix_sources(rows, weights=[3, 1, 2], name="_row").where("copies > 0")
-    copies = materialize(taken.select("_row", "copies"), "mix-copies")
-    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    texts = rows.select(F.col("row").alias("number"), "document.doc_id", "document.text", "document.source")
+    taken = mix_sources(texts, weights=[3, 1, 2], name="number").where("copies > 0")
+    copies = materialize(taken.select(F.col("number").alias("row"), "copies"), "mix-copies")
+    repeated = rows.join(copies, "row").select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
