@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.frames import documents, near_copies
 
+CLASHING = ["score", "copies", "languages", "lang_pred", "row", "document", "component_id", "size"]
+
 
 def texts_of(rows):
     return Counter((row.doc_id, row.text) for row in rows.collect())
@@ -32,3 +36,24 @@ def test_stages_tell_rows_apart_without_their_ids(spark, scratch_dir):
 def test_documents_stay_when_no_language_was_learned(spark, scratch_dir):
     rows = [(1, "some words"), (2, "12 %")]
     assert texts_of(corpus_pipeline.keep_known_languages(spark, documents(spark, rows), scratch_dir)) == Counter(rows)
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch_dir):
+    texts = near_copies(seed=5, groups=4, copies=1)
+    spark.createDataFrame([(1, texts[3])], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(n, text, "en", "web") for n, text in enumerate(texts[:3])]
+    docs = documents(spark, rows).withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in CLASHING})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        for given in (docs, docs.limit(0)):
+            kept = stage(spark, given, scratch_dir)
+            assert kept.columns == docs.columns
+            assert set(kept.collect()) == set(given.collect())
+
+
+def test_only_wanted_languages_stay(spark, scratch_dir):
+    # Made-up texts; the last label is wrong.
+    english, german = "the weather is nice and they walk through the town", "das Wetter ist schön und sie gehen durch die Stadt"
+    rows = [(n, text, lang, "web") for n, (text, lang) in enumerate([(english, "en"), (german, "de")] * 20)] + [(99, german, "en", "web"), (100, "12 %", "de", "web")]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), scratch_dir, ["de"])
+    assert {row.text for row in kept.collect()} == {german} and kept.where("doc_id = 99").count() == 1
+    assert corpus_pipeline.keep_known_languages(spark, documents(spark, rows), scratch_dir).count() == 41
