@@ -25,6 +25,8 @@ from shardwise.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 DIRECTORY_STEP = 512
+# ASCII marks that end words; those that a special token's name ends in are left out.
+MARKS = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 FILE_COLUMNS = (
     "doc_id long, shard int, start_in_shard long, n_tokens long, chunks array<binary>, marks array<binary>, ranks array<binary>"
 )
@@ -71,7 +73,7 @@ def token_at(chunks: list[bytes], marks: list[bytes], ranks: list[bytes], place:
     return value
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of words as little-endian bytes, for texts that repeat most of their words.
 
     The vocabulary never joins characters across white space, so a text's ids
@@ -82,7 +84,7 @@ class WordIds(dict):
     def __init__(self, vocabulary: str, remember: int = 600_000):
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.remember = remember
         tokens = self.tokenizer.get_vocab()
@@ -91,7 +93,7 @@ class WordIds(dict):
 
     def _store(self, words: list[bytes], ids: list[int], cuts: np.ndarray) -> None:
         codes, cuts = np.array(ids, "<u4").tobytes(), (4 * cuts).tolist()
-        self.update(zip(words, map(codes.__getitem__, map(slice, cuts, cuts[1:]))))
+        self.known.update(zip(words, map(codes.__getitem__, map(slice, cuts, cuts[1:]))))
 
     def _learn_letters(self, words: list[bytes]) -> bool:
         """Learn words of letters alone, which end where a token closes a word; false if any is more than one word to the tokenizer."""
@@ -108,21 +110,31 @@ class WordIds(dict):
         id_starts = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
         self._store(words, encoded.ids, np.searchsorted(id_starts, word_starts))
 
+    def _learn_new(self, new: set[bytes]) -> None:
+        """Learn words by their parts: letters, and the marks after them, which never share a token with letters."""
+        letters, others, marked = set(), set(), []
+        for word in new:
+            stem = word.rstrip(MARKS)
+            if not stem.decode("utf-8").lower().isalpha():  # a capital dotted I becomes a letter and a mark
+                others.add(word)
+            elif len(stem) == len(word):
+                letters.add(word)
+            else:
+                marked.append((word, stem, word[len(stem) :]))
+        letters.update(stem for _, stem, _ in marked if stem not in self.known)
+        others.update(marks for _, _, marks in marked if marks not in self.known)
+        if not self._learn_letters(list(letters)):
+            others |= letters
+        self._learn(list(others))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, stem, marks in marked)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null."""
         lines = [text.encode("utf-8").split() if text else [] for text in texts]
-        new = {word for word in set().union(*lines) if word not in self}
-        # A comma or full stop after a letter is always a token of its own.
-        ended = [word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()]
-        new = new.difference(ended).union(word for word in (b",", b".", *(word[:-1] for word in ended)) if word not in self)
-        letters = [word for word in new if word.decode("utf-8").isalpha()]
-        if self._learn_letters(letters):
-            new.difference_update(letters)
-        self._learn(list(new))
-        self.update((word, self[word[:-1]] + self[word[-1:]]) for word in ended)
-        found = [b"".join(map(self.__getitem__, line)) for line in lines]
-        while len(self) > self.remember:
-            self.popitem()
+        self._learn_new(set().union(*lines).difference(self.known))
+        found = [b"".join(map(self.known.__getitem__, line)) for line in lines]
+        while len(self.known) > self.remember:
+            self.known.popitem()
         return found
 
 

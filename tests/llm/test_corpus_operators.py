@@ -106,7 +106,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
-    rows = [r for r in odd_rows(["Hello, world. It's 3.5%!", "naïve  façade x", "日本語 a,b. c", "end.,", "e.g. U.S.A."]) if r[0] is not None]
+    rows = [r for r in odd_rows(["Hello, world. It's 3.5%!", "naïve  façade x", "日本語 a,b. c", "end.,", "e.g. U.S.A.", "don't, it's' İ. é*** x<|endoftext|>"]) if r[0] is not None]
     start, expected = 0, []
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
