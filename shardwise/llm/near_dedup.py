@@ -145,10 +145,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
     firsts = marks.join(sets, (marks.set_hash == sets.set_hash) & (marks.doc_id == sets.id))
     rows = firsts.select("id", F.explode("bands").alias("band"))
     shared = materialize(rows.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last"), "shared-bands")
-    places = materialize(rows.join(shared.select("band", "pivot"), "band"), "band-members")
-    sketches = firsts.join(places.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "filled", "sketch")
-    members = materialize(places.join(sketches, "id"), "band-members")
-    candidates = materialize(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
+    members = materialize(rows.join(shared.select("band", "pivot"), "band"), "band-members")
+    sketches = firsts.join(members.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "filled", "sketch")
+    sketches = materialize(sketches, "sketches")
+    first_pairs = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    p, o = sketches.alias("p"), sketches.alias("o")
+    possible = first_pairs.join(p, F.col("a") == F.col("p.id")).join(o, (F.col("b") == F.col("o.id")) & may_reach(similarity, "p", "o", banding))
+    tried = materialize(possible.select("a", "b"), "pairs")
+    candidates = materialize(texts.join(sketches.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
 
     def linked(pairs: DataFrame) -> DataFrame:
         first, second = (candidates.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")) for end in "ab")
@@ -159,15 +163,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
         pairs = p.join(o, (F.col("p.band") == F.col("o.band")) & (F.col("p.label") != F.col("o.label")) & may_reach(similarity, "p", "o", banding))
         return pairs.select(F.least("p.id", "o.id").alias("a"), F.greatest("p.id", "o.id").alias("b")).distinct()
 
-    alone = members.withColumn("label", F.col("id"))
-    tried = materialize(proposed(alone.where("id = pivot"), alone), "pairs")
     links = materialize(linked(tried), "links")
     pivots_per_band = 1
     while True:
         groups = materialize(connected_components(links), "groups")
-        labelled = materialize(
-            members.join(groups, "id", "left").select("band", "id", "n_shingles", "filled", "sketch", F.coalesce("component", "id").alias("label")), "band-members"
-        )
+        labelled = materialize(members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("label")), "band-members")
         unsettled = materialize(
             labelled.groupBy("band", "label").count()
             .groupBy("band").agg(F.max_by("label", "count").alias("main"), (F.sum("count") - F.max("count")).alias("outside"), F.sum("count").alias("size"))
@@ -177,10 +177,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
         most = unsettled.agg(F.max("outside")).first()[0]
         if most is None:
             break
-        pivots_per_band *= 64
-        chance = F.ceil(F.col("outside") / F.lit(pivots_per_band))
-        open_rows = labelled.join(unsettled, "band")
-        pivots = open_rows.where((F.col("label") != F.col("main")) & (F.pmod(F.xxhash64("id", F.lit(pivots_per_band)), chance) == 0))
+        pivots_per_band *= 4 if pivots_per_band == 1 else 16  # a few join large families; then hardly any pairs are left to compare
+        open_rows = materialize(labelled.join(unsettled, "band").join(sketches, "id"), "open-members")
+        # An id has the same draw in all bands, so they choose the same pivots and propose the same pairs.
+        draw = F.pmod(F.xxhash64("id", F.lit(pivots_per_band)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        pivots = open_rows.where((F.col("label") != F.col("main")) & (draw * F.col("outside") < pivots_per_band))
         fresh = materialize(proposed(pivots, open_rows).join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = tried.union(fresh)
         links = links.union(materialize(linked(fresh), "links"))
@@ -191,7 +192,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
     return marks.join(by_set, "set_hash", "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
         F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
 
