@@ -37,7 +37,8 @@ def words_and_breaks(texts: list[str]) -> list[bytes]:
 
 
 def language_seed(lang: str) -> np.uint64:
-    return np.uint64(xxhash.xxh3_64_intdigest(lang))
+    """A number for each language, other than the hash of a word spelled like its code."""
+    return np.uint64(xxhash.xxh3_64_intdigest(lang, seed=1))
 
 
 def word_ids(hashes: np.ndarray, lang: str) -> np.ndarray:

@@ -59,6 +59,12 @@ def test_phrases_are_those_of_a_full_count(spark, phrases_at_once):
     assert collocations(documents(spark, rows[:0])).count() == 0
 
 
+def test_words_spelled_like_language_codes_stay_apart(spark):
+    rows = [(1, "the es the es und de", "en", None), (2, "la en la en und de", "es", None), (3, "der und der und", "de", None), (4, "le de le de", None, None)] * 3
+    found = collocations(documents(spark, rows), min_count=3).collect()
+    assert sorted(map(tuple, found)) == mined(rows, 3, 2000)
+
+
 def test_trie_bursts_and_spills_without_losing_counts():
     phrases = np.random.default_rng(3).integers(1, 9, (5000, 3)).astype(np.uint64)
     trie, total = PhraseTrie(burst=10), Counter()
