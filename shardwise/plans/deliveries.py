@@ -16,6 +16,13 @@ from shardwise.streaming.messages import accepted_records, parse_messages
 DAILY_SALES_SCHEMA = "sale_date date, file_name string, line_no bigint, time_stamp timestamp_ntz, product_name string, units_sold bigint, retail_price double"
 
 
+def dated_sales(lines: DataFrame) -> DataFrame:
+    """The valid rows of export lines with the day of their own time stamp, in a written table ordered by file."""
+    valid = valid_sales(tag_sales_lines(data_lines(lines)))
+    dated = valid.select(F.to_date("time_stamp").alias("sale_date"), *valid.columns)
+    return materialize(dated.sort("file_name", "line_no"), "sales-deliveries")
+
+
 def load_sales_delivery(lines: DataFrame, file_name: str, table_path: str) -> None:
     """Add one export file's valid rows to the daily sales table at ``table_path``.
 
@@ -23,9 +30,7 @@ def load_sales_delivery(lines: DataFrame, file_name: str, table_path: str) -> No
     files filled. A file that comes again replaces what it brought before. Days that
     it has no rows for are not touched.
     """
-    valid = valid_sales(tag_sales_lines(data_lines(lines.where(F.col("file_name") == file_name))))
-    dated = valid.select(F.to_date("time_stamp").alias("sale_date"), *valid.columns)
-    replace_delivery(materialize(dated, "sales-delivery"), table_path, "sale_date", "file_name", file_name, "line_no")
+    replace_delivery(dated_sales(lines.where(F.col("file_name") == file_name)), table_path, "sale_date", "file_name", file_name, "line_no")
 
 
 def daily_sales(spark: SparkSession, table_path: str) -> DataFrame:
@@ -34,11 +39,15 @@ def daily_sales(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def load_sales_deliveries(spark: SparkSession, tables_dir: str, table_path: str, file_names: list[str] | None = None) -> DataFrame:
-    """Load the named export files (default: all), one after the other in ascending order of name; the table read back."""
+    """Load the named export files (default: all), one after the other in ascending order of name; the table read back.
+
+    Lines are judged once for all files; each load then reads only its own file's rows.
+    """
     lines = read_table(spark, tables_dir, "sales_csv")
     names = file_names or [row.file_name for row in lines.select("file_name").distinct().collect()]
+    dated = dated_sales(lines.where(F.col("file_name").isin(names)) if file_names else lines)
     for name in sorted(names):
-        load_sales_delivery(lines, name, table_path)
+        replace_delivery(dated.where(F.col("file_name") == name), table_path, "sale_date", "file_name", name, "line_no")
     return daily_sales(spark, table_path)
 
 

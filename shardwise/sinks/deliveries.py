@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from shardwise.sinks.files import path_exists
 
+ROWS_PER_FILE = 1_000_000
+
 
 def read_deliveries(spark: SparkSession, path: str, schema: T.StructType | str, row_key: str) -> DataFrame:
     """The rows of all deliveries under ``path``, with the ``schema`` of :func:`replace_delivery`'s rows; none before the first delivery."""
@@ -24,7 +26,10 @@ def replace_delivery(rows: DataFrame, path: str, day: str, source: str, name: st
     delivered rows for that day. Only the folders of this delivery are written. Where
     it brought rows before and has none now, its folder gets one row without a
     ``row_key``, which :func:`read_deliveries` leaves out. ``rows`` hold one source and
-    are read twice; pass a written table.
+    are read more than once; pass a written table.
+
+    Days are dealt to all cores: a small delivery for many days takes long because of
+    its many files, not its rows. A day has one file for each million rows.
 
     Each task hands over whole files at the end, so a failed load can be repeated.
     Two loads of the same delivery must not run at once.
@@ -36,5 +41,8 @@ def replace_delivery(rows: DataFrame, path: str, day: str, source: str, name: st
         if emptied:
             marks = spark.createDataFrame(emptied, T.StructType([rows.schema[day]])).withColumn(source, F.lit(name))
             rows = rows.unionByName(marks, allowMissingColumns=True)
-    dealt = rows.hint("rebalance", F.col(day))  # one file a day, more for days too large for one
+    files = rows.groupBy(day).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).alias("files"))
+    piece = F.pmod(F.xxhash64(row_key), "files").alias("piece")
+    dealt = rows.join(F.broadcast(files), day, "left").select(*rows.columns, piece)
+    dealt = dealt.repartition(spark.sparkContext.defaultParallelism, day, "piece").drop("piece")
     dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day, source).parquet(path)

@@ -45,6 +45,16 @@ def test_a_delivery_replaces_only_its_own_rows(spark, scratch_dir):
     assert not deliveries.daily_sales(spark, table).where("sale_date = '2024-01-01'").count()
 
 
+def test_days_of_a_small_delivery_are_written_by_several_tasks(spark, scratch_dir, monkeypatch):
+    rows = [f"2024-01-{day:02} 08:00:00.0,A,1,2" for day in range(1, 29)] + ["2024-02-01 08:00:00.0,A,1,2"] * 40
+    monkeypatch.setattr("shardwise.sinks.deliveries.ROWS_PER_FILE", 10)
+    deliveries.load_sales_delivery(lines_frame(spark, [HEADER, *rows], "w"), "w", f"{scratch_dir}/daily")
+    written = list(files_of(f"{scratch_dir}/daily"))
+    assert len({Path(path).name.split("-")[1] for path in written}) > 1
+    assert sum("2024-01-" in str(path) for path in written) == 28 < len(written) - 1
+    assert sum(rows_of(spark, f"{scratch_dir}/daily").values()) == 68
+
+
 def test_all_deliveries_equal_one_full_load(spark, tables, scratch_dir):
     loaded = deliveries.load_sales_deliveries(spark, tables, f"{scratch_dir}/daily").drop("sale_date")
     whole = etl.valid_sales_rows(spark, tables).select(loaded.columns)
