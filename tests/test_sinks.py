@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import types as T
@@ -98,3 +99,19 @@ def test_external_query_source_reads_through_jdbc(spark, scratch_dir):
     tables.replace_table(_wines(spark, [1, 2, 3]), url, ingest.WINE_TABLE)
     got = read_jdbc_query(spark, url, "SELECT id FROM winery_list WHERE id > 1", **tables.jdbc_properties(url))
     assert sorted(r[0] for r in got.collect()) == [2, 3]
+
+
+def test_written_copies_leave_no_shuffle_files(spark):
+    from shardwise.sinks.files import materialize
+
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return str(disk.getAllFiles().mkString(" ")).count("shuffle_")
+
+    before = shuffle_files()
+    copy = materialize(spark.range(1000).repartition(4, "id"), "copy")
+    deadline = time.monotonic() + 10
+    while shuffle_files() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before and copy.count() == 1000
