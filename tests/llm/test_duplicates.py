@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shardwise.llm import substring_dedup
 from shardwise.llm.exact_dedup import exact_duplicates
 from shardwise.llm.near_dedup import near_duplicates
 from shardwise.llm.paragraph_dedup import repeated_paragraphs, repeated_passages
 from shardwise.llm.substring_dedup import blind_trie_order, repeated_strings
+from shardwise.sinks.files import materialize
 from tests.llm.frames import documents, near_copies, odd_rows
 
 
@@ -117,3 +119,19 @@ def test_blind_trie_sorts():
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, repeated_paragraphs, repeated_passages, repeated_strings])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []
+
+
+def test_only_differing_text_around_anchors_is_sorted(spark, monkeypatch):
+    rng = random.Random(3)
+    shared = "".join(rng.choice("abcdefgh ") for _ in range(600))
+    written = {}
+
+    def kept(rows, name):
+        written[name] = materialize(rows, name)
+        return written[name]
+
+    monkeypatch.setattr(substring_dedup, "materialize", kept)
+    rows = [(i, shared) for i in range(50)]
+    found = repeated_strings(documents(spark, rows)).drop("spans").collect()
+    assert sorted(map(tuple, found)) == brute_force_strings(rows)
+    assert written["distinct-contexts"].count() == 0
