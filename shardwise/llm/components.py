@@ -47,3 +47,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
     smallest = materialize(labels.groupBy("label").agg(F.min("id").alias("component")), "labels")
     return labels.join(smallest, "label").select("id", "component")
+
+
+def merged_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups (id, component)`` of earlier links after further ``links (a, b)``; only what those touch is worked out anew."""
+    ends = links
+    for end in "ab":
+        known = groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_in"))
+        ends = ends.join(known, end, "left")
+    joined = materialize(connected_components(ends.select(F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b"))), "joined-groups")
+    changed = joined.select(F.col("id").alias("old"), F.col("component").alias("new"))
+    moved = groups.join(changed, groups.component == changed.old, "left").select("id", F.coalesce("new", "component").alias("component"))
+    return moved.union(joined.join(groups, "id", "left_anti").select("id", "component"))

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.llm.components import connected_components
+from shardwise.llm.components import connected_components, merged_components
 from shardwise.llm.words import WordHashes, mixed, shingles, text_shingles, words_of
 from shardwise.sinks.files import materialize
 from shardwise.sources.tables import read_table
@@ -163,10 +163,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
         pairs = p.join(o, (F.col("p.band") == F.col("o.band")) & (F.col("p.label") != F.col("o.label")) & may_reach(similarity, "p", "o", banding))
         return pairs.select(F.least("p.id", "o.id").alias("a"), F.greatest("p.id", "o.id").alias("b")).distinct()
 
-    links = materialize(linked(tried), "links")
+    groups = materialize(connected_components(linked(tried)), "groups")
     pivots_per_band = 1
     while True:
-        groups = materialize(connected_components(links), "groups")
         labelled = materialize(members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("label")), "band-members")
         unsettled = materialize(
             labelled.groupBy("band", "label").count()
@@ -184,9 +183,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ba
         pivots = open_rows.where((F.col("label") != F.col("main")) & (draw * F.col("outside") < pivots_per_band))
         fresh = materialize(proposed(pivots, open_rows).join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = tried.union(fresh)
-        links = links.union(materialize(linked(fresh), "links"))
+        groups = materialize(merged_components(groups, linked(fresh)), "groups")
         if most <= pivots_per_band:
-            groups = materialize(connected_components(links), "groups")
             break
     by_set = materialize(sets.join(groups, "id", "left").select("set_hash", F.coalesce("component", "id").alias("component")), "set-groups")
     return marks.join(by_set, "set_hash", "left").select(

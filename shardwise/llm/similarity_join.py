@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.llm.components import connected_components
+from shardwise.llm.components import connected_components, merged_components
 from shardwise.llm.shared_keys import key_filter, passes
 from shardwise.llm.words import ODD, WordHashes, mixed, text_shingles, words_of
 from shardwise.sinks.files import materialize
@@ -238,12 +238,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
     p, o = wanted.alias("p"), wanted.alias("o")
     firsts = firsts.join(p, F.col("a") == F.col("p.node")).join(o, (F.col("b") == F.col("o.node")) & may_be_similar("p", "o", percent))
     tried = materialize(firsts.select("a", "b"), "pairs")
-    links = materialize(linked(tried), "links")
+    groups = materialize(connected_components(linked(tried)), "groups")
     pivots, complete = 1, False
-    while True:
-        groups = materialize(connected_components(links), "groups")
-        if complete:
-            break
+    while not complete:
         labelled = members.select("signature", "node", "size").join(groups, members.node == groups.id, "left")
         labelled = materialize(labelled.select("signature", "node", "size", F.coalesce("component", "node").alias("label")), "labelled")
         apart = labelled.groupBy("signature", "label").count().groupBy("signature")
@@ -262,7 +259,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
         pairs = pairs.select(F.least("p.node", "o.node").alias("a"), F.greatest("p.node", "o.node").alias("b")).distinct()
         fresh = materialize(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = tried.union(fresh)
-        links = links.union(materialize(linked(fresh), "links"))
+        groups = materialize(merged_components(groups, linked(fresh)), "groups")
     by_node = sets.join(groups, sets.node == groups.id, "left").select("set_hash", "doc_id", F.coalesce("component", "node").alias("label"))
     smallest = by_node.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     by_set = materialize(by_node.join(smallest, "label").select("set_hash", "component_id"), "set-groups")
