@@ -206,10 +206,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, how: P
     sets = materialize(named.groupBy("set_hash").agg(first, F.max("n_shingles").alias("size")).select("set_hash", "first.*", "size"), "sets")
 
     signed = named.select("node", F.explode("signatures").alias("signature"))
-    twice = materialize(signed.groupBy("signature").count().where("count > 1").select("signature"), "shared-signatures")
-    found = key_filter(twice, "signature")
+    # Forty bits tell nearly all signatures apart and are less to shuffle; buckets go by whole ones.
+    short = F.col("signature").bitwiseAND(F.lit((1 << 40) - 1)).alias("short")
+    twice = materialize(signed.groupBy(short).count().where("count > 1").select("short"), "shared-signatures")
+    found = key_filter(twice, "short")
     if found is None:
-        signed = signed.join(twice, "signature", "left_semi")
+        signed = signed.join(twice, short == twice.short, "left_semi")
     else:
         signed = named.select("node", "signatures").mapInPandas(_shared(found), "node long, signature long")
     members = materialize(signed.join(sets.select("node", "size"), "node"), "signature-members")
