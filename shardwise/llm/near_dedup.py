@@ -75,7 +75,7 @@ def _marks(width: int, banding: Banding):
     band_numbers = np.arange(banding.bands, dtype=np.uint64)
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        hashes = WordHashes(remember=200_000)
         for part in (batch[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
             rows = []
             samples = np.full((len(part), banding.samples), np.uint32(2**32 - 1))
