@@ -41,12 +41,32 @@ class Banding:
         return self.bands * self.rows
 
 
-def odd_sketch(parts: np.ndarray, banding: Banding) -> tuple[int, np.ndarray]:
-    """Number of samples from sorted hashes and their parity bitmap: the smallest hash of each bin flips the bit that it names."""
-    bins = (parts >> np.uint64(32)) * np.uint64(banding.sketch_bins) >> np.uint64(32)
-    smallest = parts[np.flatnonzero(np.diff(bins, prepend=np.uint64(banding.sketch_bins)))]
-    flips = np.bincount((smallest % np.uint64(banding.sketch_bits)).astype(np.int64), minlength=banding.sketch_bits) & 1
-    return len(smallest), np.packbits(flips.astype(np.uint8)).view(np.int64)
+def odd_sketches(parts: np.ndarray, sizes: np.ndarray, banding: Banding) -> tuple[np.ndarray, np.ndarray]:
+    """Number of samples and parity bitmap of each set: the smallest hash of each bin flips the bit that it names.
+
+    ``parts`` holds the sorted hashes of one set after the other, ``sizes`` their numbers.
+    """
+    owners = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    bins = owners * np.uint64(banding.sketch_bins) + ((parts >> np.uint64(32)) * np.uint64(banding.sketch_bins) >> np.uint64(32))
+    first = np.ones(len(bins), bool)
+    np.not_equal(bins[1:], bins[:-1], out=first[1:])
+    owners, bits = owners[first].astype(np.int64), (parts[first] % np.uint64(banding.sketch_bits)).astype(np.int64)
+    sketches = np.zeros((len(sizes), banding.sketch_bits // 8), np.uint8)
+    np.bitwise_xor.at(sketches.reshape(-1), owners * sketches.shape[1] + (bits >> 3), (128 >> (bits & 7)).astype(np.uint8))
+    return np.bincount(owners, minlength=len(sizes)), sketches.view(np.int64)
+
+
+def distinct_parts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes of one text after the other, and how many each has."""
+    sizes = np.array([len(text) for text in texts])
+    ends = np.cumsum(sizes)
+    runs = np.concatenate(texts)
+    for start, end in zip((ends - sizes).tolist(), ends.tolist()):
+        runs[start:end].sort()
+    new = np.ones(len(runs), bool)
+    np.not_equal(runs[1:], runs[:-1], out=new[1:])
+    new[(ends - sizes)[sizes > 0]] = True
+    return runs[new], np.diff(np.concatenate([[0], np.cumsum(new)])[ends], prepend=0)
 
 
 def may_reach(similarity: float, a: str, b: str, banding: Banding) -> Column:
@@ -77,21 +97,23 @@ def _marks(width: int, banding: Banding):
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes(remember=200_000)
         for part in (batch[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
-            rows = []
             samples = np.full((len(part), banding.samples), np.uint32(2**32 - 1))
-            for row, runs in enumerate(text_shingles([hashes.of(words_of(text)) for text in part["text"]], width)):
-                parts = np.unique(runs)
-                short = (parts >> np.uint64(32)).astype(np.uint32)
-                for at in range(0, len(short), 2048):
-                    np.minimum(samples[row], (short[at : at + 2048] * factors + offsets).min(axis=1), out=samples[row])
-                empty = not len(parts)
-                rows.append((len(parts), None if empty else xxhash.xxh3_128_hexdigest(parts.tobytes()), *((0, None) if empty else odd_sketch(parts, banding))))
+            parts, sizes = distinct_parts(text_shingles([hashes.of(words_of(text)) for text in part["text"]], width))
+            short, ends = (parts >> np.uint64(32)).astype(np.uint32), np.cumsum(sizes).tolist()
+            set_hashes = []
+            for row, (start, end) in enumerate(zip([0, *ends], ends)):
+                for at in range(start, end, 2048):
+                    values = short[at : min(at + 2048, end)] * factors
+                    values += offsets
+                    np.minimum(samples[row], values.min(axis=1), out=samples[row])
+                set_hashes.append(xxhash.xxh3_128_hexdigest(parts[start:end]) if end > start else None)
             bands = np.broadcast_to(band_numbers, (len(part), banding.bands))
             for column in np.moveaxis(samples.reshape(len(part), banding.bands, banding.rows), 2, 0):
                 bands = mixed(bands * np.uint64(31) + column)
-            marks = pd.DataFrame(rows, columns=["n_shingles", "set_hash", "filled", "sketch"])
-            marks.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
-            marks["bands"] = [band if filled else None for band, filled in zip(bands.view(np.int64), marks["filled"])]
+            filled, sketches = odd_sketches(parts, sizes, banding)
+            marks = pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").array, "n_shingles": sizes, "set_hash": set_hashes})
+            for name, values in (("bands", bands.view(np.int64)), ("filled", filled), ("sketch", sketches)):
+                marks[name] = values if values.ndim == 1 else [value if size else None for value, size in zip(values, sizes)]
             yield marks
 
     return mark

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shardwise.llm.near_dedup import Banding, near_duplicates
 from shardwise.llm.words import WORD_PATTERN, WordHashes, shingles, words_of
-from shardwise.sinks.files import materialize
+from shardwise.sinks.files import materialize, working_copies
 from shardwise.sources.tables import read_table
 
 # Two paragraphs of similarity 0.8 share one of 20 bands of 4 samples in all but 1 of 30,000 pairs.
@@ -46,8 +46,9 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 20, similarity: float
         .select(F.monotonically_increasing_id().alias("doc_id"), "hash", "first", "text"),
         "paragraphs",
     )
-    groups = near_duplicates(firsts, similarity=similarity, banding=banding).select("doc_id", "component_id")
-    grouped = materialize(firsts.select("doc_id", "hash", "first").join(groups, "doc_id"), "paragraph-groups")
+    with working_copies(docs.sparkSession):
+        groups = near_duplicates(firsts, similarity=similarity, banding=banding).select("doc_id", "component_id")
+        grouped = materialize(firsts.select("doc_id", "hash", "first").join(groups, "doc_id"), "paragraph-groups", outlives=True)
     clusters = grouped.groupBy("component_id").agg(F.min("first").alias("kept"))
     stays = materialize(grouped.join(clusters, "component_id").select("hash", "kept"), "paragraph-clusters")
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,10 @@ COPY_SETTINGS = {
 }
 
 
+# Folders that each open `working_copies` will remove, the innermost last.
+_working: ContextVar[tuple[list[str], ...]] = ContextVar("working", default=())
+
+
 class RunFolderExistsError(RuntimeError):
     """The run-stamped output folder already exists; nothing was written."""
 
@@ -69,18 +74,40 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[None]:
+    """Copies that :func:`materialize` writes inside are removed at the end, unless they outlive it.
+
+    For a step of a long job whose result is written before the end: nothing that
+    is still to be computed may read the other copies afterwards.
+    """
+    written: list[str] = []
+    token = _working.set((*_working.get(), written))
+    try:
+        yield
+    finally:
+        _working.reset(token)
+        for path in written:
+            fs, folder = hadoop_path(spark, path)
+            fs.delete(folder, True)
+
+
+def materialize(rows: DataFrame, name: str, outlives: bool = False) -> DataFrame:
     """Write ``rows`` once as Parquet under the shared output root and read them back.
 
     Jobs that both write a report and return their result use the copy for
     both, so the input is scanned and aggregated once, and a lost executor
     re-reads the copy instead of recomputing the job. Shuffle files of the write
     are gone afterwards, so the steps of a long job don't add up on the disks.
+    A copy that ``outlives`` the innermost :func:`working_copies` belongs to the one around it, if any.
     """
     from shardwise.session import fresh_path
 
     spark = rows.sparkSession
     path = fresh_path(spark, name)
+    removed_by = _working.get()[: -1 if outlives else None]
+    if removed_by:
+        removed_by[-1].append(path)
     with session_settings(spark, COPY_SETTINGS):
         rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from shardwise.llm import substring_dedup
 from shardwise.llm.exact_dedup import exact_duplicates
-from shardwise.llm.near_dedup import near_duplicates
+from shardwise.llm.near_dedup import Banding, distinct_parts, near_duplicates, odd_sketches
 from shardwise.llm.paragraph_dedup import repeated_paragraphs, repeated_passages
 from shardwise.llm.substring_dedup import blind_trie_order, repeated_strings
-from shardwise.sinks.files import materialize
+from shardwise.sinks.files import materialize, session_settings
 from tests.llm.frames import documents, near_copies, odd_rows
 
 
@@ -135,3 +136,27 @@ def test_only_differing_text_around_anchors_is_sorted(spark, monkeypatch):
     found = repeated_strings(documents(spark, rows)).drop("spans").collect()
     assert sorted(map(tuple, found)) == brute_force_strings(rows)
     assert written["distinct-contexts"].count() == 0
+
+
+def test_sets_marked_together_are_marked_as_alone():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, 2**64, size, np.uint64) for size in (0, 1, 40, 0, 5000, 0)]
+    texts[2] = np.concatenate([texts[2], texts[2][:9], texts[1]])
+    parts, sizes = distinct_parts(texts)
+    assert sizes.tolist() == [0, 1, 41, 0, 5000, 0]
+    assert (parts == np.concatenate([np.unique(text) for text in texts])).all()
+    filled, sketches = odd_sketches(parts, sizes, Banding())
+    for text, samples, sketch in zip(texts, filled, sketches):
+        smallest = {}
+        for value in sorted(text.tolist(), reverse=True):
+            smallest[(value >> 32) * 2048 >> 32] = value
+        flips = np.bincount([value % 1536 for value in smallest.values()], minlength=1536) % 2 if smallest else np.zeros(1536, int)
+        assert samples == len(smallest) and (np.unpackbits(sketch.view(np.uint8)) == flips).all()
+
+
+def test_paragraph_search_leaves_no_copies_of_its_comparisons(spark, scratch_dir):
+    texts = near_copies(seed=3, groups=3, copies=2)
+    with session_settings(spark, {"shardwise.output.dir": scratch_dir}):
+        found = repeated_paragraphs(documents(spark, list(enumerate(texts))))
+        assert found.count() > 0
+        assert {name.rsplit("-", 1)[0] for name in os.listdir(scratch_dir)} == {"paragraphs", "paragraph-groups", "paragraph-clusters"}

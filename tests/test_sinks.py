@@ -115,3 +115,18 @@ def test_written_copies_leave_no_shuffle_files(spark):
     while shuffle_files() > before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert shuffle_files() <= before and copy.count() == 1000
+
+
+def test_working_copies_go_when_their_step_is_written(spark):
+    def place(copy):
+        return copy.inputFiles()[0].removeprefix("file://")
+
+    before = files.materialize(spark.range(3), "before")
+    with files.working_copies(spark):
+        with files.working_copies(spark):
+            inner = place(files.materialize(spark.range(3), "inner"))
+            step = place(files.materialize(spark.range(3), "step", outlives=True))
+        assert not os.path.exists(inner) and os.path.exists(step)
+        result = files.materialize(spark.range(4), "result", outlives=True)
+    assert not os.path.exists(step)
+    assert (before.count(), result.count()) == (3, 4)
