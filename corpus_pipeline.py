@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, tables_dir)`` and works
 on all documents that the one before it kept; all but the last return the columns
 of ``documents``. ``run`` writes every stage's result as Parquet and reads it back
-for the next, so a lost executor never sends the work back to the start.
+for the next, so a lost executor never sends the work back to the start. What a
+stage wrote on its way there is removed as soon as its result is written.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from shardwise.llm.language import UNDETERMINED, identify_languages, learn_langu
 from shardwise.llm.mixing import mix_sources
 from shardwise.llm.near_dedup import near_duplicates
 from shardwise.llm.token_files import encoded_checksums
-from shardwise.sinks.files import materialize
+from shardwise.sinks.files import materialize, working_copies
 from shardwise.sources.tables import read_table
 
 
@@ -92,5 +93,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the ``documents`` table."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        with working_copies(spark):
+            docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"), outlives=True)
     return docs

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shardwise.sinks.files import session_settings
 from tests.llm.frames import documents, near_copies
 
 CLASHING = ["score", "copies", "languages", "lang_pred", "row", "document", "component_id", "size"]
@@ -57,3 +59,13 @@ def test_only_wanted_languages_stay(spark, scratch_dir):
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), scratch_dir, ["de"])
     assert {row.text for row in kept.collect()} == {german} and kept.where("doc_id = 99").count() == 1
     assert corpus_pipeline.keep_known_languages(spark, documents(spark, rows), scratch_dir).count() == 41
+
+
+def test_only_results_of_stages_stay(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:-1])
+    texts = near_copies(seed=21, groups=4, copies=2)
+    spark.createDataFrame([(1, texts[-1])], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    documents(spark, [(n, text, "en", "web") for n, text in enumerate(texts)]).write.parquet(f"{scratch_dir}/documents.parquet")
+    with session_settings(spark, {"shardwise.output.dir": f"{scratch_dir}/out"}):
+        assert corpus_pipeline.run(spark, scratch_dir).count() > 0
+    assert {name.rsplit("-", 1)[0] for name in os.listdir(f"{scratch_dir}/out")} == {name.replace(" ", "-") for name, _ in corpus_pipeline.STAGES}
