@@ -96,10 +96,14 @@ class PhraseTrie:
             if first in self.nodes:
                 self._add_below(self.nodes[first], Counter(following[start:end]))
                 continue
-            container = self.containers.setdefault(first, Counter())
-            before = len(container)
-            container.update(following[start:end])
-            self.size += len(container) - before
+            container = self.containers.get(first)
+            if container is None:
+                container = self.containers[first] = Counter(following[start:end])
+                self.size += len(container)
+            else:
+                before = len(container)
+                container.update(following[start:end])
+                self.size += len(container) - before
             if len(container) > self.burst:
                 self.size -= len(container)
                 self._add_below(self.nodes.setdefault(first, {}), self.containers.pop(first))
