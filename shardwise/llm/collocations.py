@@ -83,7 +83,7 @@ class PhraseTrie:
     def __init__(self, burst: int = 50_000):
         self.burst = burst
         self.size = 0
-        self.containers: dict[int, Counter] = {}
+        self.containers: dict[int, dict[bytes, int]] = {}
         self.nodes: dict[int, dict[bytes, Counter]] = {}
 
     def add(self, phrases: np.ndarray) -> None:
@@ -97,18 +97,24 @@ class PhraseTrie:
                 self._add_below(self.nodes[first], Counter(following[start:end]))
                 continue
             container = self.containers.get(first)
-            if container is None:
-                container = self.containers[first] = Counter(following[start:end])
-                self.size += len(container)
-            else:
-                before = len(container)
+            before = len(container or ())
+            if end - start == 1:  # so it is with most words, for which a counter costs more than it saves
+                container = {} if container is None else container
+                container[following[start]] = container.get(following[start], 0) + 1
+            elif isinstance(container, Counter):
                 container.update(following[start:end])
-                self.size += len(container) - before
+            else:
+                counts = Counter(following[start:end])
+                for words, count in (container or {}).items():
+                    counts[words] += count
+                container = counts
+            self.containers[first] = container
+            self.size += len(container) - before
             if len(container) > self.burst:
                 self.size -= len(container)
                 self._add_below(self.nodes.setdefault(first, {}), self.containers.pop(first))
 
-    def _add_below(self, node: dict[bytes, Counter], counts: Counter) -> None:
+    def _add_below(self, node: dict[bytes, Counter], counts: dict[bytes, int]) -> None:
         for words, count in counts.items():
             container = node.setdefault(words[:ID_BYTES], Counter())
             self.size += words[ID_BYTES:] not in container
@@ -123,13 +129,14 @@ class PhraseTrie:
             if self.size <= keep:
                 break
             if first in self.nodes:
-                run = sorted((second + rest, n) for second, below in self.nodes.pop(first).items() for rest, n in below.items())
+                below = {second + rest: n for second, container in self.nodes.pop(first).items() for rest, n in container.items()}
             else:
-                run = sorted(self.containers.pop(first).items())
-            self.size -= len(run)
-            firsts += [first] * len(run)
-            rests += [words for words, _ in run]
-            counts += [n for _, n in run]
+                below = self.containers.pop(first)
+            self.size -= len(below)
+            run = sorted(below) if len(below) > 1 else below
+            firsts += [first] * len(below)
+            rests += run
+            counts += map(below.__getitem__, run)
             if len(firsts) > 100_000:
                 yield self._run(firsts, rests, counts)
                 firsts, rests, counts = [], [], []
@@ -137,7 +144,7 @@ class PhraseTrie:
 
     @staticmethod
     def _run(firsts: list[int], rests: list[bytes], counts: list[int]) -> pd.DataFrame:
-        return pd.DataFrame({"first": np.array(firsts, np.uint64).view(np.int64), "rest": rests, "count": counts})
+        return pd.DataFrame({"first": np.array(firsts, np.uint64).view(np.int64), "rest": pd.Series(rests, dtype=object), "count": np.array(counts, np.int64)})
 
 
 def pair_keys(ids: np.ndarray) -> np.ndarray:

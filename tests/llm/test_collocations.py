@@ -79,3 +79,15 @@ def test_trie_bursts_and_spills_without_losing_counts():
             total[first, rest] += n
     expected = Counter((int(p[0]), p[1:].tobytes()) for p in phrases) + Counter((int(p[0]), p[1:2].tobytes()) for p in phrases)
     assert trie.size == 0 and total == expected
+
+
+def test_words_with_one_or_many_followers_are_counted_alike():
+    rng = np.random.default_rng(5)
+    trie, expected = PhraseTrie(burst=6), Counter()
+    for size in (1, 1, 2, 1, 40, 1, 300, 1, 2):
+        phrases = rng.integers(1, 5, (size, 2)).astype(np.uint64)
+        trie.add(phrases)
+        expected.update((int(first), second.tobytes()) for first, second in phrases)
+        assert trie.size == len(expected)
+    runs = list(trie.spill(keep=0))
+    assert {(first, rest): n for run in runs for first, rest, n in run.itertuples(index=False)} == expected
